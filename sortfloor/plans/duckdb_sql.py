@@ -126,7 +126,7 @@ bins AS (
          CAST(sum(die_count) AS BIGINT) AS die_count
   FROM (SELECT *, row_number() OVER (PARTITION BY week_start, site, product
                                       ORDER BY die_count DESC, hard_bin) AS rn FROM bin_counts)
-  GROUP BY ALL
+  GROUP BY 1, 2, 3, 4
 )"""
 
 CTE_DRIFT = """
@@ -240,3 +240,213 @@ FROM (
          count_if(coalesce(wafer_id IS NOT NULL AND reviewed_pattern IS NOT NULL, false)), count(*)
          FROM wafer_labels
 )"""
+
+CTE_SESSIONS = """
+session_agg AS (
+  SELECT wafer_id, min(timestamp) AS sort_start, max(timestamp) AS sort_end,
+         CAST(min(timestamp) AS DATE) AS sort_date,
+         CAST(count(*) AS BIGINT) AS dies_tested, CAST(count_if(pass_flag) AS BIGINT) AS dies_pass,
+         CAST(count_if(retest_flag) AS BIGINT) AS dies_retested,
+         min(die_x) AS x0, max(die_x) AS x1, min(die_y) AS y0, max(die_y) AS y1
+  FROM clean_dies GROUP BY wafer_id
+),
+session_first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY wafer_id ORDER BY timestamp NULLS LAST, part_id) AS rn
+    FROM clean_dies) WHERE rn = 1
+),
+sessions AS (
+  SELECT a.wafer_id, f.lot_id, f.site, f.product, f.foundry, f.tester_id, f.probe_card_id, f.handler_id,
+         f.program_version, a.sort_start, a.sort_end, a.sort_date,
+         CAST(date_trunc('week', a.sort_date) AS DATE) AS week_start,
+         a.dies_tested, a.dies_pass, a.dies_retested, round(a.dies_pass / a.dies_tested, 4) AS wafer_yield,
+         (a.x0 + a.x1) / 2.0 AS center_x, (a.y0 + a.y1) / 2.0 AS center_y, (a.x1 - a.x0) / 2.0 AS radius_dies
+  FROM session_agg a JOIN session_first f ON a.wafer_id = f.wafer_id
+),
+map_raw AS (
+  SELECT d.*, s.lot_id AS s_lot_id, s.site AS s_site, s.product AS s_product, s.tester_id AS s_tester_id,
+         s.probe_card_id AS s_probe_card_id, s.sort_date AS s_sort_date,
+         d.die_x - s.center_x AS dx, d.die_y - s.center_y AS dy,
+         sqrt((d.die_x - s.center_x) * (d.die_x - s.center_x) + (d.die_y - s.center_y) * (d.die_y - s.center_y))
+           / nullif(s.radius_dies, 0) AS ratio
+  FROM clean_dies d JOIN sessions s ON d.wafer_id = s.wafer_id
+),
+dies_map AS (
+  SELECT wafer_id, s_lot_id AS lot_id, s_site AS site, s_product AS product, s_tester_id AS tester_id,
+         s_probe_card_id AS probe_card_id, s_sort_date AS sort_date, die_x, die_y,
+         round(ratio, 4) AS r_norm, atan2(dy, dx) AS theta,
+         CASE WHEN ratio < 0.35 THEN 'Center' WHEN ratio < 0.65 THEN 'Inner'
+              WHEN ratio < 0.82 THEN 'Outer' ELSE 'Edge' END AS radial_zone,
+         hard_bin, soft_bin, pass_flag, retest_flag,
+         CASE WHEN pass_flag THEN 'Pass' ELSE hard_bin END AS bin_label
+  FROM map_raw
+)"""
+
+CTE_ZONES = """
+map_rings AS (
+  SELECT *, CASE WHEN r_norm < 0.35 THEN 0 WHEN r_norm < 0.65 THEN 1 WHEN r_norm < 0.82 THEN 2 ELSE 3 END AS ring,
+         NOT pass_flag AS fail
+  FROM dies_map
+),
+zones AS (
+  SELECT wafer_id, CAST(count(*) AS BIGINT) AS n_dies, CAST(count_if(fail) AS BIGINT) AS n_fail,
+         count_if(fail) / count(*) AS fail_rate,
+         avg(CASE WHEN ring = 0 THEN CASE WHEN fail THEN 1.0 ELSE 0.0 END END) AS center_fail_rate,
+         avg(CASE WHEN ring = 1 THEN CASE WHEN fail THEN 1.0 ELSE 0.0 END END) AS inner_fail_rate,
+         avg(CASE WHEN ring = 2 THEN CASE WHEN fail THEN 1.0 ELSE 0.0 END END) AS outer_fail_rate,
+         avg(CASE WHEN ring = 3 THEN CASE WHEN fail THEN 1.0 ELSE 0.0 END END) AS edge_fail_rate,
+         sqrt(power(avg(CASE WHEN fail AND r_norm >= 0.75 THEN cos(theta) END), 2)
+              + power(avg(CASE WHEN fail AND r_norm >= 0.75 THEN sin(theta) END), 2)) AS edge_fail_angular_conc,
+         sqrt(power(avg(CASE WHEN fail AND r_norm >= 0.2 AND r_norm < 0.75 THEN cos(theta) END), 2)
+              + power(avg(CASE WHEN fail AND r_norm >= 0.2 AND r_norm < 0.75 THEN sin(theta) END), 2))
+           AS inner_fail_angular_conc
+  FROM map_rings GROUP BY wafer_id
+),
+rs_cells AS (
+  SELECT wafer_id, ring, CASE WHEN ring = 0 THEN 0 ELSE least(7, CAST(floor((theta + pi()) / (pi() / 4)) AS INTEGER)) END AS sector,
+         count(*) AS n, count_if(fail) AS k
+  FROM map_rings GROUP BY 1, 2, 3
+),
+chi2 AS (
+  SELECT c.wafer_id, CAST(count(*) AS BIGINT) AS n_cells,
+         sum((c.k - c.n * z.fail_rate) * (c.k - c.n * z.fail_rate)
+             / nullif(c.n * z.fail_rate * (1 - z.fail_rate), 0)) / nullif(count(*) - 1, 0) AS spatial_chi2_ratio
+  FROM rs_cells c JOIN zones z ON c.wafer_id = z.wafer_id GROUP BY c.wafer_id
+),
+fail_rows AS (SELECT wafer_id, die_x, die_y, r_norm FROM dies_map WHERE NOT pass_flag),
+clustered AS (
+  SELECT DISTINCT a.wafer_id, a.die_x, a.die_y, a.r_norm FROM fail_rows a
+  WHERE (SELECT count(*) FROM fail_rows b
+         WHERE b.wafer_id = a.wafer_id AND b.die_x BETWEEN a.die_x - 1 AND a.die_x + 1
+           AND b.die_y BETWEEN a.die_y - 1 AND a.die_y + 1
+           AND NOT (b.die_x = a.die_x AND b.die_y = a.die_y)) >= 2
+),
+shape AS (
+  SELECT z.wafer_id, CAST(coalesce(s.n, 0) AS BIGINT) AS n_clustered_fail,
+         coalesce(s.n, 0) / greatest(z.n_fail * (1 - power(1 - z.fail_rate, 8)
+                                     - 8 * z.fail_rate * power(1 - z.fail_rate, 7)), 1.0) AS cluster_excess,
+         s.mean_r AS clustered_mean_r,
+         ((s.vx + s.vy) / 2 + sqrt(power((s.vx - s.vy) / 2, 2) + s.cxy * s.cxy))
+           / greatest((s.vx + s.vy) / 2 - sqrt(power((s.vx - s.vy) / 2, 2) + s.cxy * s.cxy), 0.05)
+           AS clustered_elongation
+  FROM zones z LEFT JOIN (
+    SELECT wafer_id, count(*) AS n, avg(r_norm) AS mean_r, var_pop(die_x) AS vx, var_pop(die_y) AS vy,
+           covar_pop(die_x, die_y) AS cxy
+    FROM clustered GROUP BY wafer_id) s ON z.wafer_id = s.wafer_id
+),
+unrounded AS (
+  SELECT z.*, c.spatial_chi2_ratio, s.n_clustered_fail, s.cluster_excess, s.clustered_mean_r, s.clustered_elongation
+  FROM zones z JOIN chi2 c ON z.wafer_id = c.wafer_id JOIN shape s ON z.wafer_id = s.wafer_id
+),
+rule_classes AS (
+  SELECT wafer_id, CASE
+    WHEN fail_rate >= 0.5 THEN 'Near-full'
+    WHEN n_clustered_fail < 5 OR (spatial_chi2_ratio < 2.0 AND cluster_excess < 2.0)
+      THEN CASE WHEN fail_rate >= 0.08 THEN 'Random' ELSE 'None' END
+    WHEN clustered_mean_r >= 0.75 THEN CASE WHEN edge_fail_angular_conc >= 0.5 THEN 'Edge-Loc' ELSE 'Edge-Ring' END
+    WHEN clustered_elongation >= 15 AND n_clustered_fail >= 6 THEN 'Scratch'
+    WHEN center_fail_rate >= greatest(inner_fail_rate, outer_fail_rate, edge_fail_rate) AND clustered_mean_r < 0.4
+      THEN 'Center'
+    WHEN inner_fail_angular_conc < 0.35 AND clustered_mean_r BETWEEN 0.3 AND 0.75 THEN 'Donut'
+    ELSE 'Loc' END AS rule_pattern_class
+  FROM unrounded
+),
+labels AS (
+  SELECT wafer_id, reviewed_pattern FROM wafer_labels
+  WHERE coalesce(wafer_id IS NOT NULL AND reviewed_pattern IS NOT NULL, false)
+),
+spatial AS (
+  SELECT u.wafer_id, u.n_dies, u.n_fail, round(u.fail_rate, 4) AS fail_rate,
+         round(u.center_fail_rate, 4) AS center_fail_rate, round(u.inner_fail_rate, 4) AS inner_fail_rate,
+         round(u.outer_fail_rate, 4) AS outer_fail_rate, round(u.edge_fail_rate, 4) AS edge_fail_rate,
+         round(u.edge_fail_angular_conc, 3) AS edge_fail_angular_conc,
+         round(u.inner_fail_angular_conc, 3) AS inner_fail_angular_conc,
+         round(u.spatial_chi2_ratio, 2) AS spatial_chi2_ratio, u.n_clustered_fail,
+         round(u.cluster_excess, 2) AS cluster_excess, round(u.clustered_mean_r, 3) AS clustered_mean_r,
+         round(u.clustered_elongation, 2) AS clustered_elongation, r.rule_pattern_class, l.reviewed_pattern
+  FROM unrounded u JOIN rule_classes r ON u.wafer_id = r.wafer_id LEFT JOIN labels l ON u.wafer_id = l.wafer_id
+)"""
+
+CTE_RADIAL_SECTOR = """
+radial AS (
+  SELECT wafer_id,
+""" + ",\n".join(
+    f"    avg(CASE WHEN least(9, CAST(floor(r_norm * 10) AS INTEGER)) = {i} "
+    f"THEN CASE WHEN pass_flag THEN 0.0 ELSE 1.0 END END) AS radial_fr_{i}" for i in range(10)) + """
+  FROM dies_map WHERE r_norm IS NOT NULL GROUP BY wafer_id
+),
+sector_cells AS (
+  SELECT wafer_id,
+         CASE WHEN r_norm >= 0.35 AND r_norm < 0.65 THEN 0 WHEN r_norm >= 0.65 AND r_norm < 0.82 THEN 1
+              WHEN r_norm >= 0.82 AND r_norm < 1.01 THEN 2 END AS sring,
+         least(7, CAST(floor((theta + pi()) / (pi() / 4)) AS INTEGER)) AS sector,
+         avg(CASE WHEN pass_flag THEN 0.0 ELSE 1.0 END) AS rate
+  FROM dies_map GROUP BY 1, 2, 3 HAVING sring IS NOT NULL
+),
+sector_ranked AS (
+  SELECT wafer_id, sring, rate,
+         row_number() OVER (PARTITION BY wafer_id, sring ORDER BY rate DESC) - 1 AS rk,
+         sum(rate) OVER (PARTITION BY wafer_id, sring) AS total,
+         max(rate) OVER (PARTITION BY wafer_id, sring) AS top
+  FROM sector_cells
+),
+sectors AS (
+  SELECT wafer_id,
+""" + ",\n".join(
+    f"    CASE WHEN count_if(sring = {i}) > 0 THEN coalesce(max(CASE WHEN sring = {i} AND rk = {j} THEN rate END), 0.0) END"
+    f" AS ring{i}_sector_rank{j}" + (
+        f",\n    max(CASE WHEN sring = {i} THEN top / greatest(total / 8.0, 0.001) END) AS ring{i}_peak_ratio"
+        if j == 7 else "")
+    for i in range(3) for j in range(8)) + """
+  FROM sector_ranked GROUP BY wafer_id
+)"""
+
+CTE_BLOBS = """
+fail_cells AS (SELECT DISTINCT wafer_id, die_x, die_y FROM dies_map WHERE NOT pass_flag),
+touch AS (
+  SELECT a.wafer_id, a.die_x AS ax, a.die_y AS ay, b.die_x AS bx, b.die_y AS by_
+  FROM fail_cells a JOIN fail_cells b ON a.wafer_id = b.wafer_id
+   AND abs(a.die_x - b.die_x) <= 1 AND abs(a.die_y - b.die_y) <= 1
+)"""
+
+BLOBS_RECURSIVE = """
+WITH RECURSIVE {ctes},
+reach_all(wafer_id, ax, ay, bx, by_) AS (
+  SELECT wafer_id, ax, ay, bx, by_ FROM touch
+  UNION
+  SELECT r.wafer_id, r.ax, r.ay, t.bx, t.by_ FROM reach_all r
+  JOIN touch t ON r.wafer_id = t.wafer_id AND r.bx = t.ax AND r.by_ = t.ay
+),
+blob_anchor AS (
+  SELECT wafer_id, ax AS die_x, ay AS die_y, min(bx * 100000 + by_) AS anchor FROM reach_all GROUP BY 1, 2, 3
+),
+blobs AS (
+  SELECT wafer_id, die_x, die_y, CAST(anchor // 100000 AS INTEGER) AS blob_x, CAST(anchor % 100000 AS INTEGER) AS blob_y,
+         CAST(count(*) OVER (PARTITION BY wafer_id, anchor) AS BIGINT) AS blob_size
+  FROM blob_anchor
+)
+"""
+
+_GEO = (CTE_CLEAN_DIES, CTE_SESSIONS)
+
+WAFER_SORT_SESSIONS = with_ctes(*_GEO) + "SELECT * FROM sessions"
+
+WAFER_MAP_DIES = with_ctes(*_GEO) + "SELECT * FROM dies_map"
+
+WAFER_ZONE_FEATURES = with_ctes(*_GEO, CTE_ZONES) + "SELECT * FROM zones"
+
+RING_SECTOR_DISPERSION = with_ctes(*_GEO, CTE_ZONES) + "SELECT * FROM chi2"
+
+CLUSTERED_FAIL_DIES = with_ctes(*_GEO, CTE_ZONES) + "SELECT * FROM clustered"
+
+CLUSTER_SHAPE_FEATURES = with_ctes(*_GEO, CTE_ZONES) + "SELECT * FROM shape"
+
+RULE_PATTERN_CLASS = with_ctes(*_GEO, CTE_ZONES) + "SELECT * FROM rule_classes"
+
+WAFER_SPATIAL_FEATURES = with_ctes(*_GEO, CTE_ZONES) + "SELECT * FROM spatial"
+
+RADIAL_PROFILE = with_ctes(*_GEO, CTE_RADIAL_SECTOR) + "SELECT * FROM radial"
+
+SECTOR_RANK_FEATURES = with_ctes(*_GEO, CTE_RADIAL_SECTOR) + "SELECT * FROM sectors"
+
+FAIL_BLOBS = BLOBS_RECURSIVE.format(ctes=",".join((*_GEO, CTE_BLOBS))) + "SELECT * FROM blobs"
