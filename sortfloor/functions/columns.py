@@ -11,7 +11,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 
 def col(c: str | Column) -> Column:
@@ -27,12 +26,19 @@ def lower_trim(c: str | Column) -> Column:
     return F.lower(F.trim(col(c)))
 
 
+ISO_UTC_LENGTH = 24
+
+
 def parse_iso_utc(c: str | Column) -> Column:
-    """ISO-8601 UTC text (``2025-08-18T07:35:12.204Z``) to a timestamp.
+    """ISO-8601 UTC text with milliseconds (``2025-08-18T07:35:12.204Z``) to a timestamp.
 
-    ``NaT``, empty or malformed text gives NULL instead of an error.
+    ``NaT``, empty or malformed text gives NULL instead of an error.  Text of
+    the exact shape goes through Spark's native string-to-timestamp cast,
+    which is several times cheaper per row than a pattern formatter.
     """
-    return F.try_to_timestamp(col(c), F.lit(ISO_UTC_FORMAT))
+    text = col(c)
+    shaped = (F.length(text) == ISO_UTC_LENGTH) & text.endswith("Z") & (F.substring(text, 11, 1) == "T")
+    return F.when(shaped, text.try_cast("timestamp"))
 
 
 def utc_date_of_text(text: str | Column, parsed: Column) -> Column:
