@@ -86,8 +86,7 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_dictionary_of(spark, published_tables(spark, data_dir), TABLE_COMMENTS, f"{out}/data_dictionary.md")
 
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": "",
-               "emptyValue": '""'}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": ""}
 
 
 def export_csv(df: DataFrame, path: str, where=None) -> None:
