@@ -10,6 +10,7 @@ wafer group can grow with the data.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +24,16 @@ NEIGHBOUR_OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
 def by_wafer(dies: DataFrame) -> DataFrame:
-    """Die rows hash partitioned by wafer: the one shuffle of the spatial jobs."""
-    return dies.repartition("wafer_id")
+    """Die rows hash partitioned by wafer: the one shuffle of the spatial jobs.
+
+    The partitioned rows are persisted (memory, spilling to disk).  Each
+    feature prunes a different set of columns, so without the cache every
+    branch would plan its own scan and shuffle of the die table; the cached
+    relation keeps its hash partitioning, so the per-wafer aggregates and
+    joins above it need no further exchange of die rows.  A lost executor's
+    blocks are recomputed from lineage.
+    """
+    return dies.repartition("wafer_id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def sessions(dies: DataFrame) -> DataFrame:
