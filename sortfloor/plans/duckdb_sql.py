@@ -450,3 +450,59 @@ RADIAL_PROFILE = with_ctes(*_GEO, CTE_RADIAL_SECTOR) + "SELECT * FROM radial"
 SECTOR_RANK_FEATURES = with_ctes(*_GEO, CTE_RADIAL_SECTOR) + "SELECT * FROM sectors"
 
 FAIL_BLOBS = BLOBS_RECURSIVE.format(ctes=",".join((*_GEO, CTE_BLOBS))) + "SELECT * FROM blobs"
+
+CTE_PATTERNS = """
+patterns AS (
+  SELECT s.wafer_id, s.lot_id, s.site, s.product, s.foundry, s.tester_id, s.probe_card_id, s.handler_id,
+         s.program_version, s.sort_start, s.sort_date, s.week_start, s.dies_tested, s.dies_pass,
+         s.dies_retested, s.wafer_yield, f.rule_pattern_class AS pattern_class,
+         CASE WHEN f.rule_pattern_class IN ('Edge-Ring', 'Edge-Loc')
+                THEN 'Probe contact / edge process (planarity, bevel etch)'
+              WHEN f.rule_pattern_class = 'Center' THEN 'Center process non-uniformity (CMP, implant, deposition)'
+              WHEN f.rule_pattern_class = 'Donut' THEN 'Radial process ring (spin coat, thermal)'
+              WHEN f.rule_pattern_class = 'Scratch' THEN 'Mechanical handling scratch'
+              WHEN f.rule_pattern_class = 'Loc' THEN 'Localized defect cluster (particle, reticle)'
+              WHEN f.rule_pattern_class = 'Random' THEN 'Elevated random defectivity'
+              WHEN f.rule_pattern_class = 'Near-full' THEN 'Gross wafer failure'
+              ELSE 'No systematic pattern' END AS likely_cause,
+         1.0 AS pattern_confidence, f.spatial_chi2_ratio AS anomaly_score,
+         coalesce(f.spatial_chi2_ratio >= 3.0, false) AS is_anomalous,
+         f.rule_pattern_class, f.fail_rate, f.edge_fail_rate, f.spatial_chi2_ratio, f.n_clustered_fail,
+         f.reviewed_pattern
+  FROM sessions s JOIN spatial f ON s.wafer_id = f.wafer_id
+)"""
+
+_PAT = (*_GEO, CTE_ZONES, CTE_PATTERNS)
+
+WAFER_PATTERNS = with_ctes(*_PAT) + "SELECT * FROM patterns"
+
+PATTERN_WEEKLY = with_ctes(*_PAT) + """
+SELECT week_start, site, product, pattern_class, CAST(count(*) AS BIGINT) AS wafer_count,
+       CAST(count_if(is_anomalous) AS BIGINT) AS anomalous_wafer_count,
+       round(avg(wafer_yield), 4) AS avg_wafer_yield,
+       CAST(sum(dies_tested - dies_pass) AS BIGINT) AS dies_failed
+FROM patterns GROUP BY 1, 2, 3, 4"""
+
+PATTERN_SUMMARY = with_ctes(*_PAT) + """
+SELECT pattern_class, CAST(count(*) AS BIGINT) AS wafers, CAST(count_if(is_anomalous) AS BIGINT) AS anomalous,
+       round(avg(pattern_confidence), 4) AS avg_confidence, round(avg(anomaly_score), 4) AS avg_anomaly_score,
+       round(avg(wafer_yield), 4) AS avg_yield
+FROM patterns GROUP BY 1"""
+
+WAFERS_BY_PATTERN_CLASS = with_ctes(*_PAT) + """
+SELECT pattern_class, CAST(count(*) AS BIGINT) AS wafers, round(avg(wafer_yield), 4) AS avg_wafer_yield
+FROM patterns GROUP BY 1"""
+
+EDGE_RING_ROOT_CAUSE = with_ctes(*_PAT) + """
+SELECT tester_id, probe_card_id, CAST(count(*) AS BIGINT) AS wafers
+FROM patterns WHERE pattern_class = 'Edge-Ring' GROUP BY 1, 2
+ORDER BY wafers DESC, tester_id, probe_card_id"""
+
+FPY_BY_SITE = with_ctes(CTE_CLEAN_DIES, CTE_KPIS) + """
+SELECT site, round(sum(dies_pass_fp) / sum(dies_tested), 4) AS fpy,
+       round(sum(retest_rate * dies_tested) / sum(dies_tested), 4) AS retest_rate,
+       CAST(sum(dies_tested) AS BIGINT) AS dies_tested
+FROM kpis GROUP BY site"""
+
+UPH_BY_SITE = with_ctes(CTE_CLEAN_DIES, CTE_THROUGHPUT) + """
+SELECT site, round(avg(avg_units_per_hour), 2) AS avg_uph FROM throughput GROUP BY site"""
