@@ -9,10 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sortfloor.llm import exact_dedup, mixing, packing, simhash_dedup
+from sortfloor.llm import exact_dedup, language_id, mixing, packing, simhash_dedup
 from sortfloor.llm.common import read_table, stored
 
 
+def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the texts that are in no language, by a model learned from the documents that name theirs."""
+    return language_id.keep_known(docs, language_id.train(docs.where(f"NOT ({language_id.HELD_OUT})")))
+
+
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
     return exact_dedup.drop_copies(docs, exact_dedup.new_index(spark))
@@ -34,6 +39,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 STAGES = [
+    ("keep known languages", keep_languages),
     ("remove exact copies", remove_exact_copies),
     ("remove near copies", remove_near_copies),
     ("mix sources", mix_sources),
