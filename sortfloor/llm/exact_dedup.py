@@ -37,13 +37,12 @@ class DigestIndex:
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.table = f"digest_index_{sha1(path.encode()).hexdigest()[:16]}"
         spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT, keep_rows BIGINT, copies BIGINT)
+            CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT, copies BIGINT)
             USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS
             LOCATION '{path}'""")
 
     def rows(self) -> DataFrame:
-        """``digest``, ``keep_id``, ``keep_rows`` (rows of the batch with that id and text), ``copies`` (rows of the
-        batch with that text)."""
+        """``digest``, ``keep_id`` and ``copies``: the rows with that text in the batch that brought it."""
         return self.spark.table(self.table)
 
     def add(self, digests: DataFrame) -> None:
@@ -53,10 +52,8 @@ class DigestIndex:
         text that the index holds keeps its document.  Adding a batch again
         changes nothing.
         """
-        groups = (digests.groupBy("digest", "doc_id").agg(F.count("*").alias("n"))
-                  .groupBy("digest").agg(F.max(F.struct("doc_id", "n")).alias("last"), F.sum("n").alias("copies")))
-        new = (groups.hint("merge").join(self.rows().select("digest"), "digest", "left_anti")
-               .select("digest", F.col("last.doc_id").alias("keep_id"), F.col("last.n").alias("keep_rows"), "copies"))
+        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("copies"))
+        new = groups.hint("merge").join(self.rows().select("digest"), "digest", "left_anti").select("digest", "keep_id", "copies")
         new.repartition(self.buckets, "digest").write.insertInto(self.table)
 
     def look_up(self, digests: DataFrame) -> DataFrame:
@@ -76,7 +73,7 @@ class DigestIndex:
 def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add ``docs`` to the index and say for each row which document stays.
 
-    Returns ``doc_id``, ``digest``, ``keep_id``, ``keep_rows``, ``copies``.
+    Returns ``doc_id``, ``digest``, ``keep_id`` and ``copies``.
     A null text equals the empty text.  A row without ``doc_id`` stays only
     when no row of its text has one.
     """
@@ -92,7 +89,7 @@ def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     one stays.
     """
     found = find_copies(docs, index).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    keep = found.select(F.col("doc_id").alias("keep_id"), "digest", "keep_rows").distinct()
+    keep = stored(found.groupBy("keep_id", "digest").agg(F.count("*").alias("keep_rows")), "kept-texts")
     packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), text_digest("text").alias("row_digest"))
     kept = packed.join(keep, F.col("row_id").eqNullSafe(F.col("keep_id")) & (F.col("row_digest") == F.col("digest")))
     if keep.where("keep_rows > 1").isEmpty():
