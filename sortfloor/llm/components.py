@@ -30,6 +30,6 @@ def components(links: DataFrame) -> DataFrame:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     roots = rounds[0]
     for merged in rounds[1:]:
-        later = merged.withColumnsRenamed({"node": "root", "root": "next"})
+        later = merged.select(F.col("node").alias("root"), F.col("root").alias("next"))
         roots = roots.join(later, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
     return roots
