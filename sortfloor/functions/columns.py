@@ -25,18 +25,16 @@ def lower_trim(c: str | Column) -> Column:
     return F.lower(F.trim(col(c)))
 
 
-ISO_UTC_LENGTH = 24
-
-
 def parse_iso_utc(c: str | Column) -> Column:
-    """ISO-8601 UTC text with milliseconds (``2025-08-18T07:35:12.204Z``) to a timestamp.
+    """ISO-8601 UTC text, with or without fractions (``2025-08-18T07:35:12.204Z``), to a timestamp.
 
-    ``NaT``, empty or malformed text gives NULL instead of an error.  Text of
-    the exact shape goes through Spark's native string-to-timestamp cast,
-    which is several times cheaper per row than a pattern formatter.
+    ``NaT``, empty or malformed text gives NULL instead of an error.  Text
+    that is marked as UTC goes through Spark's native string-to-timestamp
+    cast, which is several times cheaper per row than a pattern formatter.
     """
     text = col(c)
-    shaped = (F.length(text) == ISO_UTC_LENGTH) & text.endswith("Z") & (F.substring(text, 11, 1) == "T")
+    utc = text.endswith("Z") | text.endswith("+00:00")
+    shaped = utc & (F.substring(text, 11, 1) == "T")
     return F.when(shaped, text.try_cast("timestamp"))
 
 

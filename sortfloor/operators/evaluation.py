@@ -37,25 +37,25 @@ def class_metrics(df: DataFrame, label: str, pred: str) -> DataFrame:
     denominator in precision, recall or F1 gives 0.
     """
     pairs = df.groupBy(F.col(label).alias("l"), F.col(pred).alias("p")).agg(F.count(F.lit(1)).alias("n"))
-    by_label = pairs.groupBy(F.col("l").alias("cls")).agg(F.sum("n").alias("n_label"))
-    by_pred = pairs.groupBy(F.col("p").alias("cls")).agg(F.sum("n").alias("n_pred"))
-    hits = pairs.filter(F.col("l") == F.col("p")).select(F.col("l").alias("cls"), F.col("n").alias("tp"))
-    cls = (by_label.join(by_pred, "cls", "full").join(hits, "cls", "left")
-           .select("cls", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("n_label", "n_pred", "tp")]))
+    n, none = F.col("n"), F.lit(0).cast("bigint")
+    hit = F.when(F.col("l") == F.col("p"), n).otherwise(none)
+    sides = F.array(F.struct(F.col("l").alias("cls"), n.alias("n_label"), none.alias("n_pred"), hit.alias("tp")),
+                    F.struct(F.col("p").alias("cls"), none.alias("n_label"), n.alias("n_pred"), none.alias("tp")))
+    cls = (pairs.select(F.explode(sides).alias("s")).groupBy("s.cls")
+           .agg(*[F.sum(f"s.{c}").alias(c) for c in ("n_label", "n_pred", "tp")]))
     precision = F.when(F.col("n_pred") > 0, F.col("tp") / F.col("n_pred")).otherwise(0.0)
     recall = F.when(F.col("n_label") > 0, F.col("tp") / F.col("n_label")).otherwise(0.0)
     f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall)).otherwise(0.0)
-    per_class = cls.select("cls", "n_label", "tp", recall.alias("recall"), f1.alias("f1"))
-    totals = per_class.agg(
-        F.sum("tp").alias("tp"), F.sum("n_label").alias("n"), F.avg("f1").alias("macro_f1"))
-    accuracy = totals.select(F.lit("accuracy").alias("metric"), (F.col("tp") / F.col("n")).alias("value"),
-                             F.col("n").cast("bigint").alias("n"))
-    macro = totals.select(F.lit("macro_f1").alias("metric"), F.col("macro_f1").alias("value"),
-                          F.col("n").cast("bigint").alias("n"))
-    recalls = (per_class.filter(F.col("n_label") > 0)
-               .select(F.concat(F.lit("recall_"), F.col("cls")).alias("metric"),
-                       F.col("recall").cast("double").alias("value"), F.col("n_label").cast("bigint").alias("n")))
-    return reduce(DataFrame.unionByName, [accuracy, macro, recalls])
+
+    def row(metric: Column, value: Column, count: Column) -> Column:
+        return F.struct(metric.alias("metric"), value.cast("double").alias("value"), count.cast("bigint").alias("n"))
+
+    one = F.when(F.col("n_label") > 0, row(F.concat(F.lit("recall_"), F.col("cls")), recall, F.col("n_label")))
+    totals = cls.agg(F.sum("tp").alias("tp"), F.sum("n_label").alias("n"), F.avg(f1).alias("macro_f1"),
+                     F.collect_list(one).alias("recalls"))
+    overall = F.array(row(F.lit("accuracy"), F.try_divide("tp", "n"), F.col("n")),
+                      row(F.lit("macro_f1"), F.col("macro_f1"), F.col("n")))
+    return totals.select(F.explode(F.concat(overall, "recalls")).alias("m")).select("m.*")
 
 
 def _score_counts(df: DataFrame, score: str, positive: Column) -> DataFrame:

@@ -14,6 +14,7 @@ from sortfloor.functions.columns import (cpk, lower_trim, parse_iso_utc, upper_t
                                           utc_date_of_text, week_start)
 from sortfloor.sources.expectations import FEED_RULES, apply_expectations
 from sortfloor.sources.feeds import read_raw
+from sortfloor.sources.tables import derived_table
 
 # Fixed pre-event window of the parameter baseline (UTC dates, inclusive).
 BASELINE_START = "2025-07-28"
@@ -46,7 +47,8 @@ def clean_dies(raw: DataFrame) -> DataFrame:
 
 def clean_die_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver die table: one row per kept die row, enums standardised, time parsed."""
-    return clean_dies(kept_rows(spark, data_dir, "die_results"))
+    return derived_table(spark, data_dir, "clean_die_results",
+                         lambda: clean_dies(kept_rows(spark, data_dir, "die_results")))
 
 
 def joined_params(params: DataFrame, dies: DataFrame) -> DataFrame:

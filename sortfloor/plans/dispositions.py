@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sortfloor.operators.latest import latest_per_key
 from sortfloor.plans.patterns import NO_PATTERN, PatternGold, gold
-from sortfloor.session import new_run_dir
 from sortfloor.sources.feeds import read_raw
 from sortfloor.sources.storage import path_exists
+from sortfloor.sources.tables import job_dir
 
 # Disposition values an operator may record (exact text).
 DISPOSITIONS = ("HOLD", "REPROBE", "RELEASE", "SCRAP")
@@ -77,7 +77,7 @@ def record_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, enrich and append the disposition events; returns the accepted log."""
     g = gold(spark, data_dir)
     accepted, _ = record(read_raw(spark, data_dir, "dispositions"), g.patterns,
-                         new_run_dir(spark, "dispositions"))
+                         job_dir(spark, "dispositions", data_dir))
     return accepted.select(*ACCEPTED_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sortfloor.functions.columns import sector_of
 from sortfloor.operators.blobs import fail_blobs_of
 from sortfloor.plans.clean import clean_die_results, clean_wafer_labels
-from sortfloor.plans.geometry import WaferGeometry
+from sortfloor.plans.geometry import Keep, WaferGeometry, keep_nothing, keeper
 
 RADIAL_BANDS = 10
 SECTOR_RINGS = ((0.35, 0.65), (0.65, 0.82), (0.82, 1.01))
@@ -114,8 +114,8 @@ def largest_blob_of(blobs: DataFrame) -> DataFrame:
 class WaferFeatures(WaferGeometry):
     """Geometry plus the model-input frames built on the same partitioned die map."""
 
-    def __init__(self, dies: DataFrame):
-        super().__init__(dies)
+    def __init__(self, dies: DataFrame, keep: Keep = keep_nothing):
+        super().__init__(dies, keep)
         self.radial = radial_profile_of(self.map)
         self.sectors = sector_ranks_of(self.map)
         self.blobs = fail_blobs_of(self.map)
@@ -133,7 +133,7 @@ class WaferFeatures(WaferGeometry):
 
 
 def features(spark: SparkSession, data_dir: str) -> WaferFeatures:
-    return WaferFeatures(clean_die_results(spark, data_dir))
+    return WaferFeatures(clean_die_results(spark, data_dir), keeper(spark, data_dir))
 
 
 def radial_profile(spark: SparkSession, data_dir: str) -> DataFrame:

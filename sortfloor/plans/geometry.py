@@ -1,39 +1,34 @@
 """Wafer sort sessions, the die-level wafer map and per-wafer spatial features.
 
-All spatial work is keyed by wafer.  The cleaned die rows are hash
-partitioned by ``wafer_id`` once; the session aggregate, the map join and
-every per-wafer feature reuse that partitioning, so the die table is
-shuffled a single time however many features are built from it.  A wafer
-holds a bounded number of grid cells (a disc of a few hundred dies), so no
-wafer group can grow with the data.
+Sessions, the die map and the features are written as tables when they are
+first needed, and everything that builds on them reads those.  The die map
+is sorted by wafer, so one wafer's dies are a small part of its files.  A
+wafer holds a bounded number of grid cells (a disc of a few hundred dies),
+so no wafer group can grow with the data.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortfloor.functions.columns import radial_zone, ring_of, safe_div, sector_of, share, week_start
 from sortfloor.plans.clean import clean_die_results, clean_wafer_labels
+from sortfloor.sources.tables import derived_table
 
-SESSION_ATTRS = ("lot_id", "site", "product", "foundry", "tester_id", "probe_card_id",
-                 "handler_id", "program_version")
+Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
-NEIGHBOUR_OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
+def keep_nothing(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """For small tables that are cheaper to build again than to store."""
+    return build()
 
-def by_wafer(dies: DataFrame) -> DataFrame:
-    """Die rows hash partitioned by wafer: the one shuffle of the spatial jobs.
+SESSION_ATTRS = ("lot_id", "site", "product", "foundry", "tester_id", "probe_card_id",
+                 "handler_id", "program_version")
 
-    The partitioned rows are persisted (memory, spilling to disk).  Each
-    feature prunes a different set of columns, so without the cache every
-    branch would plan its own scan and shuffle of the die table; the cached
-    relation keeps its hash partitioning, so the per-wafer aggregates and
-    joins above it need no further exchange of die rows.  A lost executor's
-    blocks are recomputed from lineage.
-    """
-    return dies.repartition("wafer_id").persist(StorageLevel.MEMORY_AND_DISK)
+NEIGHBOUR_OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
 def sessions(dies: DataFrame) -> DataFrame:
@@ -191,46 +186,48 @@ def cluster_shape(clustered: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def rule_class(features: DataFrame) -> DataFrame:
+def rule_class() -> Column:
     """First matching rule gives the wafer-map class; a comparison with NULL never matches."""
     c = F.col
     center_ref = F.greatest(c("inner_fail_rate"), c("outer_fail_rate"), c("edge_fail_rate"))
-    cls = (F.when(c("fail_rate") >= 0.5, "Near-full")
-           .when((c("n_clustered_fail") < 5)
-                 | ((c("spatial_chi2_ratio") < 2.0) & (c("cluster_excess") < 2.0)),
-                 F.when(c("fail_rate") >= 0.08, "Random").otherwise("None"))
-           .when(c("clustered_mean_r") >= 0.75,
-                 F.when(c("edge_fail_angular_conc") >= 0.5, "Edge-Loc").otherwise("Edge-Ring"))
-           .when((c("clustered_elongation") >= 15) & (c("n_clustered_fail") >= 6), "Scratch")
-           .when((c("center_fail_rate") >= center_ref) & (c("clustered_mean_r") < 0.4), "Center")
-           .when((c("inner_fail_angular_conc") < 0.35) & c("clustered_mean_r").between(0.3, 0.75), "Donut")
-           .otherwise("Loc"))
-    return features.select("wafer_id", cls.alias("rule_pattern_class"))
+    return (F.when(c("fail_rate") >= 0.5, "Near-full")
+            .when((c("n_clustered_fail") < 5)
+                  | ((c("spatial_chi2_ratio") < 2.0) & (c("cluster_excess") < 2.0)),
+                  F.when(c("fail_rate") >= 0.08, "Random").otherwise("None"))
+            .when(c("clustered_mean_r") >= 0.75,
+                  F.when(c("edge_fail_angular_conc") >= 0.5, "Edge-Loc").otherwise("Edge-Ring"))
+            .when((c("clustered_elongation") >= 15) & (c("n_clustered_fail") >= 6), "Scratch")
+            .when((c("center_fail_rate") >= center_ref) & (c("clustered_mean_r") < 0.4), "Center")
+            .when((c("inner_fail_angular_conc") < 0.35) & c("clustered_mean_r").between(0.3, 0.75), "Donut")
+            .otherwise("Loc"))
 
 
 class WaferGeometry:
-    """The spatial tables of one set of cleaned die rows, built lazily and shared."""
+    """The spatial tables of one set of cleaned die rows.
+
+    ``keep`` stores a table under a name, or finds it stored, and returns
+    its rows; it gets a function that builds them.
+    """
 
-    def __init__(self, dies: DataFrame):
-        self.dies = by_wafer(dies)
-        self.sessions = sessions(self.dies)
-        self.map = wafer_map(self.dies, self.sessions)
+    def __init__(self, dies: DataFrame, keep: Keep = keep_nothing):
+        self.keep = keep
+        self.sessions = keep("wafer_sort_sessions", lambda: sessions(dies))
+        self.map = keep("wafer_map_dies", lambda: wafer_map(dies, self.sessions).repartition("wafer_id").sortWithinPartitions("wafer_id"))
         self.zones = zone_features(self.map)
         self.chi2 = chi2_dispersion(self.map)
         self.clustered = clustered_fails(self.map)
         self.shape = cluster_shape(self.clustered, self.zones)
 
     def unrounded(self) -> DataFrame:
-        return (self.zones.join(self.chi2.drop("n_cells"), "wafer_id")
-                .join(self.shape, "wafer_id"))
+        return self.keep("wafer_features_unrounded", lambda: self.zones.join(self.chi2.drop("n_cells"), "wafer_id")
+                         .join(self.shape.drop("n_fail", "fail_rate"), "wafer_id"))
 
     def rule_classes(self) -> DataFrame:
-        return rule_class(self.unrounded())
+        return self.unrounded().select("wafer_id", rule_class().alias("rule_pattern_class"))
 
     def spatial_features(self, labels: DataFrame) -> DataFrame:
         """Rounded features, rule class and review label (one row per label row)."""
-        f = self.unrounded()
-        with_class = f.join(rule_class(f), "wafer_id")
+        with_class = self.unrounded().withColumn("rule_pattern_class", rule_class())
         lab = labels.select("wafer_id", "reviewed_pattern")
         j = with_class.join(lab, "wafer_id", "left")
         r = F.round
@@ -252,8 +249,13 @@ class WaferGeometry:
         )
 
 
+def keeper(spark: SparkSession, data_dir: str) -> Keep:
+    """Keeps tables that follow from the feeds in ``data_dir``."""
+    return lambda name, build: derived_table(spark, data_dir, name, build)
+
+
 def geometry(spark: SparkSession, data_dir: str) -> WaferGeometry:
-    return WaferGeometry(clean_die_results(spark, data_dir))
+    return WaferGeometry(clean_die_results(spark, data_dir), keeper(spark, data_dir))
 
 
 def wafer_sort_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,4 +295,5 @@ def rule_pattern_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wafer_spatial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wafer feature table with rule class and engineer label."""
-    return geometry(spark, data_dir).spatial_features(clean_wafer_labels(spark, data_dir))
+    return derived_table(spark, data_dir, "wafer_spatial_features", lambda: geometry(spark, data_dir).spatial_features(
+        clean_wafer_labels(spark, data_dir)))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from sortfloor.functions.columns import likely_cause
 from sortfloor.plans.clean import clean_die_results, clean_wafer_labels
 from sortfloor.plans.features import WaferFeatures
+from sortfloor.plans.geometry import Keep, keeper
+from sortfloor.sources.tables import derived_table
 
 NO_PATTERN = ("None", "Random")
 RULE_ANOMALY_THRESHOLD = 3.0
@@ -64,24 +66,25 @@ def patterns_of(rows: DataFrame) -> DataFrame:
 class PatternGold(WaferFeatures):
     """Geometry, features and the pattern rows of one set of cleaned dies and labels."""
 
-    def __init__(self, dies: DataFrame, labels: DataFrame, predictions: DataFrame | None = None):
-        super().__init__(dies)
+    def __init__(self, dies: DataFrame, labels: DataFrame, keep: Keep, predictions: DataFrame | None = None):
+        super().__init__(dies, keep)
         self.labels = labels
-        self.spatial = self.spatial_features(labels)
+        self.spatial = keep("wafer_spatial_features", lambda: self.spatial_features(labels))
         self.rows = pattern_rows(self.sessions, self.spatial, predictions)
         self.patterns = patterns_of(self.rows)
 
     def feature_matrix_rows(self) -> DataFrame:
-        return self.feature_matrix(self.labels)
+        return self.keep("wafer_feature_matrix", lambda: self.feature_matrix(self.labels))
 
 
 def gold(spark: SparkSession, data_dir: str, predictions: DataFrame | None = None) -> PatternGold:
-    return PatternGold(clean_die_results(spark, data_dir), clean_wafer_labels(spark, data_dir), predictions)
+    return PatternGold(clean_die_results(spark, data_dir), clean_wafer_labels(spark, data_dir), keeper(spark, data_dir),
+                       predictions)
 
 
 def wafer_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wafer pattern gold table (rule-based predictions)."""
-    return gold(spark, data_dir).patterns
+    return derived_table(spark, data_dir, "wafer_patterns", lambda: gold(spark, data_dir).patterns)
 
 
 def weekly(patterns: DataFrame) -> DataFrame:

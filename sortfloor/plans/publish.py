@@ -17,6 +17,7 @@ from sortfloor.plans import clean, yields
 from sortfloor.plans.patterns import NO_PATTERN, gold, weekly
 from sortfloor.session import new_run_dir
 from sortfloor.sources.feeds import RAW_TABLES, read_raw
+from sortfloor.sources.tables import job_dir, replace_table
 
 SAMPLE_ROWS = 5
 
@@ -47,7 +48,7 @@ def _markdown(name: str, comment: str | None, df: DataFrame) -> str:
     if sample:
         lines += ["", "| " + " | ".join(df.columns) + " |", "|" + " --- |" * len(df.columns)]
         for row in sample:
-            cells = ["" if v is None else str(v).replace("|", "\\|").replace("\n", " ")[:80] for v in row]
+            cells = ["" if v is None else str(v).replace("|", "\\|").replace("\n", " ") for v in row]
             lines.append("| " + " | ".join(cells) + " |")
     return "\n".join(lines) + "\n"
 
@@ -86,7 +87,8 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_dictionary_of(spark, published_tables(spark, data_dir), TABLE_COMMENTS, f"{out}/data_dictionary.md")
 
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": ""}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_csv(df: DataFrame, path: str, where=None) -> None:
@@ -141,14 +143,13 @@ def key_report(df: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
 
 def snapshot(df: DataFrame, path: str, name: str, keys: Sequence[str]) -> DataFrame:
     """Replace the serving copy at ``path`` whole and report its key uniqueness."""
-    df.write.mode("overwrite").parquet(path)
-    return key_report(df.sparkSession.read.parquet(path), name, keys)
+    return key_report(replace_table(df, path), name, keys)
 
 
 def serving_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed serving copies of the wafer pattern table and the die map."""
     g = gold(spark, data_dir)
-    out = new_run_dir(spark, "serving")
+    out = job_dir(spark, "serving", data_dir)
     return snapshot(g.patterns, f"{out}/wafer_patterns", "wafer_patterns", ["wafer_id"]).unionByName(
         snapshot(g.map, f"{out}/wafer_map_dies", "wafer_map_dies", ["wafer_id", "die_x", "die_y"]))
 

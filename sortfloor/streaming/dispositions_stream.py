@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from sortfloor.operators.latest import latest_per_key
 from sortfloor.plans.dispositions import LATEST_COLUMNS, validate
 from sortfloor.plans.patterns import gold
-from sortfloor.session import new_run_dir
 from sortfloor.sources.feeds import FEED_SCHEMAS, feed_glob
+from sortfloor.sources.tables import job_dir
 
 ORDER = ("entered_at", "id")
 
@@ -55,6 +55,6 @@ class LatestDispositionStream:
 
 def latest_disposition_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the disposition stream over ``data_dir`` and return each wafer's current disposition."""
-    job = LatestDispositionStream(spark, new_run_dir(spark, "disposition_state"), gold(spark, data_dir).patterns)
+    job = LatestDispositionStream(spark, job_dir(spark, "disposition_state", data_dir), gold(spark, data_dir).patterns)
     job.run(data_dir)
     return job.table()

@@ -18,10 +18,10 @@ from pyspark.sql import types as T
 
 from sortfloor.plans.clean import clean_dies
 from sortfloor.plans.yields import KPI_KEYS, kpis_from_counts
-from sortfloor.session import new_run_dir
 from sortfloor.sources.expectations import FEED_RULES, keep_condition
 from sortfloor.sources.feeds import FEED_SCHEMAS, feed_glob
 from sortfloor.sources.storage import path_exists
+from sortfloor.sources.tables import job_dir
 
 GROUP = ("site", "product", "foundry")
 COUNT_COLS = ("dies_tested", "dies_pass_fp", "dies_fail", "dies_retest")
@@ -99,7 +99,7 @@ class IncrementalKpis:
 
 def daily_kpis_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the die files of ``data_dir`` through the incremental KPI table and return it."""
-    job = IncrementalKpis(spark, new_run_dir(spark, "daily_kpis"))
+    job = IncrementalKpis(spark, job_dir(spark, "daily_kpis", data_dir))
     job.run(data_dir)
     return job.table()
 
