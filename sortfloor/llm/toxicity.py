@@ -125,7 +125,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 3000, voters: int =
             found = pa.array([sorted(patterns(t)) for t in batch.column(0).to_pylist()], pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([found, batch.column(1)], names=["patterns", "toxic"])
 
-    rows = stored(docs.join(F.broadcast(few), "doc_id").select("text", "toxic")
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("text", "toxic")
                   .mapInArrow(occurring, "patterns array<string>, toxic int"), "labelled-patterns")
     toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
     taken = {label: min(n, sample) for label, n in counts.items()}
