@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortfloor.functions.columns import likely_cause
-from sortfloor.plans.clean import clean_die_results, clean_wafer_labels
+from sortfloor.plans.clean import clean_die_results, clean_wafer_labels, clean_wafer_master
 from sortfloor.plans.features import WaferFeatures
-from sortfloor.plans.geometry import Keep, keeper
+from sortfloor.plans.geometry import Keep, geometry, keeper
 from sortfloor.sources.tables import derived_table
 
 NO_PATTERN = ("None", "Random")
@@ -186,3 +186,48 @@ def unknown_pattern_anomalies(spark: SparkSession, data_dir: str, n: int | None
            .distinct()
            .orderBy(F.col("anomaly_score").desc(), "wafer_id"))
     return out.limit(n) if n is not None else out
+
+
+def alerts(patterns: DataFrame, min_wafers: int = 3, min_rate: float = 0.25) -> DataFrame:
+    """Daily Edge-Ring rate of each probe card; a card is flagged by its number and its share of Edge-Ring wafers."""
+    ring = F.col("pattern_class") == "Edge-Ring"
+    wafers = patterns.where("sort_date IS NOT NULL").dropDuplicates(["wafer_id"])
+    found = wafers.groupBy("sort_date", "probe_card_id").agg(
+        F.count(F.lit(1)).alias("wafers"), F.count_if(ring).alias("edge_ring_wafers"),
+        F.sort_array(F.collect_set(F.when(ring, F.col("tester_id")))).alias("edge_ring_testers"))
+    rate = F.col("edge_ring_wafers") / F.col("wafers")
+    return found.select("sort_date", "probe_card_id", "wafers", "edge_ring_wafers", rate.alias("edge_ring_rate"), "edge_ring_testers",
+                        ((F.col("edge_ring_wafers") >= min_wafers) & (rate >= min_rate)).alias("is_alert"))
+
+
+def edge_ring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probe cards by day with an alert where Edge-Ring wafers pile up, to catch a bad card on its first day."""
+    return alerts(wafer_patterns(spark, data_dir))
+
+
+def reconcile(plan: DataFrame, sessions: DataFrame, dies: DataFrame) -> DataFrame:
+    """Planned against sorted wafers, one row for each wafer of either side.
+
+    Of several plans for a wafer the latest start counts, then the greatest
+    size, the smallest site and the smallest lot.
+    """
+    size = F.when(F.col("dies_per_wafer_expected") > 0, F.col("dies_per_wafer_expected"))
+    best = F.min_by(F.struct("lot_id", "site_planned", "start_date", size.alias("dies_expected")), F.struct(
+        -F.unix_date("start_date"), -F.col("dies_per_wafer_expected"), "site_planned", "lot_id"))
+    planned = plan.groupBy("wafer_id").agg(best.alias("p"))
+    cells = dies.select("wafer_id", "die_x", "die_y").distinct().groupBy("wafer_id").agg(F.count(F.lit(1)).alias("dies_sorted"))
+    done = sessions.select("wafer_id", F.struct("lot_id", "site", "sort_date").alias("s")).join(cells, "wafer_id", "left")
+    both = planned.join(done, "wafer_id", "full").withColumn("dies_sorted", F.coalesce("dies_sorted", F.lit(0)))
+    status = (F.when(F.col("p").isNull(), "unplanned").when(F.col("s").isNull(), "not_sorted")
+              .when(F.col("p.dies_expected").isNull(), "size_unknown")
+              .when(F.col("dies_sorted") < F.col("p.dies_expected"), "short").otherwise("complete"))
+    return both.select(
+        "wafer_id", F.when(F.col("p").isNull(), F.col("s.lot_id")).otherwise(F.col("p.lot_id")).alias("lot_id"),
+        F.col("p.site_planned").alias("planned_site"), F.col("s.site").alias("sorted_site"), "p.start_date", "s.sort_date",
+        "p.dies_expected", "dies_sorted", status.alias("status"), (F.col("p.site_planned") != F.col("s.site")).alias("site_moved"))
+
+
+def wafer_plan_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which wafers were never sorted, sorted without a plan, cut short, or sorted at another site than planned."""
+    dies = clean_die_results(spark, data_dir)
+    return reconcile(clean_wafer_master(spark, data_dir), geometry(spark, data_dir).sessions, dies)
