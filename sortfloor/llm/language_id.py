@@ -119,12 +119,8 @@ def train(docs: DataFrame, sample: int = 4000, landmarks: int = 256, ridge: floa
     return LanguageModel.fit(bits, np.array(found["lang"].to_pylist(), dtype=object), landmarks, ridge)
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) after its own columns, which may have any names.
-
-    A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if the model has learned no language.
-    """
+def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with ``lang_pred``, ``score``, and whether its text has ``letters``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +129,8 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names = np.full(len(batch), UNKNOWN, dtype=object)
             scores = np.zeros(len(batch))
             texts = batch.column(0).to_pylist()
-            known = [i for i, text in enumerate(texts) if model.languages and has_letter(text)]
+            letters = [has_letter(text) for text in texts]
+            known = np.flatnonzero(letters).tolist() if model.languages else []
             for at in range(0, len(known), 64):
                 rows = known[at:at + 64]
                 present = np.zeros((len(rows), FEATURES), dtype=np.float32)
@@ -143,16 +140,29 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 best = values.argmax(axis=1)
                 names[rows] = np.array(model.languages, dtype=object)[best]
                 scores[rows] = np.clip((values[np.arange(len(rows)), best] + 1) / 2, 0, 1)
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(names, pa.string()), pa.array(scores)], names=["row", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(names, pa.string()), pa.array(scores), pa.array(letters, pa.bool_())],
+                                             names=["row", "lang_pred", "score", "letters"])
 
     packed = docs.select("text", F.struct("*").alias("row"))
-    schema = packed.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    schema = packed.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("letters")).schema
     return packed.mapInArrow(each, schema)
 
 
+def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each row of ``docs`` as ``row``, whose columns may have any names, with ``lang_pred`` and ``score`` (0 to 1).
+
+    A text that is null or has no letter is ``und`` with score 0, and so is
+    every text if the model has learned no language.
+    """
+    return scored(docs, model).drop("letters")
+
+
 def keep_known(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the texts that are in no language."""
-    return predict(docs, model).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    """``docs`` without the texts that are in no language: those that are null or have no letter.
+
+    All others stay, also when the model has learned no language.
+    """
+    return scored(docs, model).where("letters").select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

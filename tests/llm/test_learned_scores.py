@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from sortfloor.llm import language_id, toxicity
 
 SYLLABLES = {"xx": ["ka", "to", "mi", "ru"], "yy": ["sch", "eit", "ung", "ber"], "zz": ["eau", "oux", "ille", "que"]}
@@ -25,6 +26,16 @@ def test_languages(spark):
     assert language_id.predict(odd, language_id.train(docs.where("false"))).where("lang_pred != 'und'").count() == 0
 
 
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    """Made up: a table without languages, and one where only a held-out document (id 6) names its own."""
+    texts = [(1, "kato miru"), (2, None), (6, "schung"), (4, "12 !"), (5, "oux")]
+    for named in ((), (6,)):
+        docs = spark.createDataFrame([(i, t, "yy" if i in named else None) for i, t in texts], "doc_id long, text string, lang string")
+        assert docs.where(f"lang IS NOT NULL AND NOT ({language_id.HELD_OUT})").isEmpty()
+        kept = corpus_pipeline.keep_languages(spark, docs, "")
+        assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 5, 6]
+
+
 def test_toxicity(spark):
     insults = ["idiot", "krumpelnase", "krumpelbein", "krumpelohr"]  # one is on the word list, the others are invented
     rows, labels = [], []
