@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sortfloor.llm.common import read_table, stored
 from sortfloor.session import new_run_dir
 
-#: A digest with more than this share of all rows is looked up by broadcast; there are at most 1/share of them.
+#: A digest with more than this share of a batch's rows is looked up by broadcast; there are at most 1/share of them.
 HOT_SHARE = 1 / 2000
 
 
@@ -59,15 +59,15 @@ class DigestIndex:
     def look_up(self, digests: DataFrame) -> DataFrame:
         """The rows of ``digests`` with the index columns of their digest.
 
-        Texts that make up a large share of all rows are few, so they are
-        matched by broadcast; the others meet the index in a sort-merge join
-        whose groups are small.
+        Texts that make up a large share of ``digests`` are few, so their
+        index rows are matched by broadcast, however large the index is; the
+        others meet it in a sort-merge join whose groups are small.
         """
         many = digests.count() * HOT_SHARE
-        hot = F.broadcast(self.rows().where(F.col("copies") > many))
-        rare = self.rows().where(F.col("copies") <= many)
-        left = digests.join(hot.select("digest"), "digest", "left_anti")
-        return digests.join(hot, "digest").unionByName(left.hint("merge").join(rare, "digest"))
+        hot = digests.groupBy("digest").count().where(F.col("count") > many).select("digest")
+        known = self.rows().join(F.broadcast(hot), "digest", "left_semi")
+        rare = digests.join(F.broadcast(hot), "digest", "left_anti")
+        return digests.join(F.broadcast(known), "digest").unionByName(rare.hint("merge").join(self.rows(), "digest"))
 
 
 def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:

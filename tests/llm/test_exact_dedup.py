@@ -46,3 +46,13 @@ def test_the_index_goes_on_with_the_next_batch(spark):
     assert [r["doc_id"] for r in exact_dedup.drop_copies(docs(spark, [(7, "a"), (8, "new")]), own).collect()] == [8]
     assert own.rows().count() == size + 1
     assert exact_dedup.drop_copies(docs(spark, []), own).count() == 0
+
+
+def test_a_small_batch_does_not_broadcast_the_index(spark, monkeypatch):
+    own, sizes = index(spark), []
+    exact_dedup.find_copies(docs(spark, [(i, f"old {i // 2}") for i in range(100)]), own)
+    broadcast = exact_dedup.F.broadcast
+    monkeypatch.setattr(exact_dedup.F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
+    found = exact_dedup.find_copies(docs(spark, [(200, "old 3"), (201, "new"), (202, "new")]), own).collect()
+    assert sorted((r["doc_id"], r["keep_id"], r["copies"]) for r in found) == [(200, 7, 2), (201, 202, 2), (202, 202, 2)]
+    assert sizes and max(sizes) <= 2
