@@ -77,3 +77,12 @@ def test_shared_passages(spark):
     assert {(r["first_word"], r["words"]) for r in found if r["doc_id"] == 4} == {(40, 70)}
     assert all(r["similarity"] >= 0.8 for r in found)
     assert fuzzy_passages.passages(docs.where("false")).count() == 0
+
+
+def test_every_passage_of_two_documents_is_found(spark):
+    """Made up: two passages with 100 other words between them, and two with 10 words between them in one text and 40 in the other."""
+    a, b, c, d = words(60), words(60), words(40), words(60)
+    texts = {1: a + words(100) + b, 2: words(5) + a + words(100) + b, 3: c + words(10) + d, 4: c + words(40) + d}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {(r["doc_id"], r["first_word"], r["words"]) for r in fuzzy_passages.passages(docs).collect()}
+    assert found == {(1, 0, 60), (1, 160, 60), (2, 5, 60), (2, 165, 60), (3, 50, 60), (4, 80, 60)}
