@@ -79,6 +79,15 @@ def test_shared_passages(spark):
     assert fuzzy_passages.passages(docs.where("false")).count() == 0
 
 
+def test_passage_whose_halves_are_in_other_documents(spark):
+    """Made up: documents 3 and 4 share 60 words; two others have the first half of them, and two the second."""
+    passage = words(60)
+    parts = {1: passage[:30], 2: passage[30:], 3: passage, 4: passage, 5: passage[:30], 6: passage[30:]}
+    docs = spark.createDataFrame([(i, " ".join(words(40) + p + words(40))) for i, p in parts.items()], "doc_id long, text string")
+    found = fuzzy_passages.passages(docs).collect()
+    assert {(r["doc_id"], r["other_id"], r["first_word"], r["words"]) for r in found} == {(3, 4, 40, 60), (4, 3, 40, 60)}
+
+
 def test_every_passage_of_two_documents_is_found(spark):
     """Made up: two passages with 100 other words between them, and two with 10 words between them in one text and 40 in the other."""
     a, b, c, d = words(60), words(60), words(40), words(60)
