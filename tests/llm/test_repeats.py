@@ -95,3 +95,12 @@ def test_every_passage_of_two_documents_is_found(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
     found = {(r["doc_id"], r["first_word"], r["words"]) for r in fuzzy_passages.passages(docs).collect()}
     assert found == {(1, 0, 60), (1, 160, 60), (2, 5, 60), (2, 165, 60), (3, 50, 60), (4, 80, 60)}
+
+
+def test_a_passage_in_all_documents_gives_each_a_few_partners(spark):
+    passage = words(70)
+    docs = spark.createDataFrame([(i, " ".join(words(20) + passage + words(20))) for i in range(200)], "doc_id long, text string")
+    matches = fuzzy_passages.seed_matches(docs)
+    partners = matches.select("doc_id").union(matches.select("other_id")).groupBy("doc_id").count().collect()
+    assert len(partners) == 200 and max(r["count"] for r in partners) <= 2 * 110 // 5
+    assert {r["doc_id"] for r in fuzzy_passages.passages(docs).collect()} == set(range(200))
