@@ -104,3 +104,17 @@ def test_a_passage_in_all_documents_gives_each_a_few_partners(spark):
     partners = matches.select("doc_id").union(matches.select("other_id")).groupBy("doc_id").count().collect()
     assert len(partners) == 200 and max(r["count"] for r in partners) <= 2 * 110 // 5
     assert {r["doc_id"] for r in fuzzy_passages.passages(docs).collect()} == set(range(200))
+
+
+def test_passages_with_a_changed_word_in_every_few(spark):
+    """Made up: pairs of documents that share 50 to 80 words, of which every 7th to 19th is changed in one of them."""
+    rows = []
+    for i in range(150):
+        passage = words(PICK.randrange(50, 81))
+        changed, at = list(passage), PICK.randrange(4, 12)
+        while at < len(changed) - 1:
+            changed[at] = "changed"
+            at += PICK.randrange(7, 20)
+        rows += [(2 * i + j, " ".join(words(60) + p + words(60))) for j, p in enumerate((passage, changed))]
+    found = fuzzy_passages.passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} == {(i, i ^ 1) for i in range(300)}
