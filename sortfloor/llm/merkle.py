@@ -118,7 +118,7 @@ class Forest:
             # The levels are bound to a name, so they are computed once for a run and not for each of its members.
             found = runs.select("tree", "run", F.element_at(F.transform(F.array("levels"), lambda levels: F.transform("members", lambda m: member(m, levels))), 1).alias("members"))
             above = (found.join(above.withColumnRenamed("place", "run"), ["tree", "run"])
-                     .select("tree", *kept, "path", F.explode("members").alias("m"))
+                     .select("tree", *kept, "path", F.explode_outer("members").alias("m"))
                      .select("tree", "m.place", *(["m.digest"] if level == 0 else []), *(f"m.{c}" for c in own), *kept, F.concat("m.steps", "path").alias("path")))
         return above
 
@@ -147,7 +147,8 @@ class Manifest:
     def build(cls, rows: DataFrame, columns: Sequence[str], key: str, group: str) -> Manifest:
         # A null group is the empty string here; others begin with a letter, so they come after it in their own order.
         tree = F.coalesce(F.concat(F.lit("g"), F.col(group).cast("string")), F.lit("")).alias("tree")
-        groups = Forest(rows.select(tree, F.col(key).alias("key"), field_digest(columns).alias("digest")), ["key"])
+        leaves = stored(rows.select(tree, F.col(key).alias("key"), field_digest(columns).alias("digest")), "leaf-digests")
+        groups = Forest(leaves, ["key"])
         roots = groups.roots().select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
         return cls(columns, key, groups, Forest(roots, ["name"]))
 
