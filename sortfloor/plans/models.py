@@ -76,8 +76,3 @@ def rule_metrics_table(spatial: DataFrame, evaluated_at: dt.datetime | None = No
                         n_lab.select("n").scalar().cast("bigint").alias("n")),
             "anomaly_rule_score", "rules", at))
     return reduce(DataFrame.unionByName, parts)
-
-
-def model_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long-form evaluation metrics with model version and row count."""
-    return rule_metrics_table(gold(spark, data_dir).spatial)
