@@ -35,18 +35,25 @@ def wafer_lookup(patterns: DataFrame) -> DataFrame:
         F.first("probe_card_id").alias("probe_card_id"))
 
 
+def valid_value() -> F.Column:
+    """Whether an event's disposition is one that operators may record."""
+    return F.coalesce(F.col("disposition").isin(*DISPOSITIONS), F.lit(False))
+
+
+def kept_note() -> F.Column:
+    return F.nullif(F.substring(F.col("note"), 1, NOTE_CHARS), F.lit("")).alias("note")
+
+
 def validate(events: DataFrame, patterns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split events into (accepted and enriched, rejected with a reason)."""
     lookup = wafer_lookup(patterns).withColumn("_known", F.lit(True))
     j = events.join(lookup, "wafer_id", "left")
-    valid_value = F.coalesce(F.col("disposition").isin(*DISPOSITIONS), F.lit(False))
     known = F.col("_known").isNotNull()
-    note = F.nullif(F.substring(F.col("note"), 1, NOTE_CHARS), F.lit(""))
-    accepted = (j.filter(valid_value & known)
-                .select("id", "wafer_id", "disposition", note.alias("note"), "entered_by", "entered_at",
+    accepted = (j.filter(valid_value() & known)
+                .select("id", "wafer_id", "disposition", kept_note(), "entered_by", "entered_at",
                         "pattern_class", "tester_id", "probe_card_id"))
-    reason = F.when(~valid_value, F.lit("invalid_disposition")).otherwise(F.lit("unknown_wafer"))
-    rejected = (j.filter(~(valid_value & known))
+    reason = F.when(~valid_value(), F.lit("invalid_disposition")).otherwise(F.lit("unknown_wafer"))
+    rejected = (j.filter(~(valid_value() & known))
                 .select(*[c for c in events.columns], reason.alias("reason")))
     return accepted, rejected
 

@@ -68,21 +68,22 @@ def largest_blob_of(blobs: DataFrame) -> DataFrame:
 
     Blob covariance comes from window aggregates over the blob's cells (the
     partition keys include ``wafer_id``, so no shuffle); the main-axis length
-    is the spread of the cells' projections on the leading eigenvector.
+    is the spread of the cells' projections on the leading eigenvector.  The
+    sums are whole numbers, so blobs as wide as they are high are known for sure.
     """
     wb = Window.partitionBy("wafer_id", "blob_x", "blob_y")
-    x, y = F.col("die_x").cast("double"), F.col("die_y").cast("double")
-    cells = (blobs
-             .withColumn("sxx", F.var_samp(x).over(wb))
-             .withColumn("syy", F.var_samp(y).over(wb))
-             .withColumn("sxy", F.covar_samp(x, y).over(wb)))
-    sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
+    x, y = F.col("die_x").cast("long"), F.col("die_y").cast("long")
+    spread = lambda a, b: F.count("*").over(wb) * F.sum(a * b).over(wb) - F.sum(a).over(wb) * F.sum(b).over(wb)
+    cells = (blobs.withColumn("pairs", F.nullif(F.count("*").over(wb) * (F.count("*").over(wb) - 1), F.lit(0)))
+             .withColumn("nxx", spread(x, x)).withColumn("nyy", spread(y, y)).withColumn("nxy", spread(x, y)))
+    sxx, syy, sxy = (F.col(c) / F.col("pairs") for c in ("nxx", "nyy", "nxy"))
     half = (sxx - syy) / 2.0
     root = F.sqrt(half * half + sxy * sxy)
     l1 = (sxx + syy) / 2.0 + root
     l2 = (sxx + syy) / 2.0 - root
-    vx = F.when(sxy != 0, l1 - syy).when(sxx >= syy, F.lit(1.0)).otherwise(F.lit(0.0))
-    vy = F.when(sxy != 0, sxy).when(sxx >= syy, F.lit(0.0)).otherwise(F.lit(1.0))
+    wide = F.col("nxx") >= F.col("nyy")
+    vx = F.when(F.col("nxy") != 0, l1 - syy).when(wide, F.lit(1.0)).otherwise(F.lit(0.0))
+    vy = F.when(F.col("nxy") != 0, sxy).when(wide, F.lit(0.0)).otherwise(F.lit(1.0))
     norm = F.sqrt(vx * vx + vy * vy)
     cells = cells.withColumn("proj", (x * vx + y * vy) / norm).withColumn("l1", l1).withColumn("l2", l2)
     per_blob = cells.groupBy("wafer_id", "blob_x", "blob_y").agg(

@@ -57,22 +57,24 @@ def keep_condition(rules: tuple[Rule, ...]) -> Column:
     return reduce(lambda a, b: a & b, drops, F.lit(True))
 
 
+def failed_drop_rules(rules: tuple[Rule, ...]) -> Column:
+    """Names of the drop rules that a row fails, ascending."""
+    failed = [F.when(~rule.passed(), F.lit(rule.name)) for rule in rules if rule.action == "drop"]
+    return F.array_sort(F.array_compact(F.array_distinct(F.array(*failed))))
+
+
 def apply_expectations(df: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """Rows of ``df`` that pass every drop rule; warn rules keep rows."""
     return df.filter(keep_condition(rules))
 
 
-def rule_counts(df: DataFrame, feed: str, rules: tuple[Rule, ...]) -> DataFrame:
-    """One row per rule with rows passed and failed, from one scan of ``df``.
-
-    All rules are counted in a single aggregate (map-side partial counts),
-    then turned into rows with ``stack``.
-    """
-    aggs = []
-    for i, rule in enumerate(rules):
-        aggs.append(F.count_if(rule.passed()).alias(f"p{i}"))
-    aggs.append(F.count(F.lit(1)).alias("n"))
-    totals = df.agg(*aggs)
+def passed_counts(rules: tuple[Rule, ...]) -> list[Column]:
+    """Aggregates that count the rows each rule lets through, ``p0`` and so on, and all rows, ``n``."""
+    return [*(F.count_if(rule.passed()).alias(f"p{i}") for i, rule in enumerate(rules)), F.count(F.lit(1)).alias("n")]
+
+
+def counted_rules(totals: DataFrame, feed: str, rules: tuple[Rule, ...]) -> DataFrame:
+    """The one row of ``passed_counts`` as a row for each rule."""
     parts = ", ".join(f"'{r.name}', '{r.action}', p{i}" for i, r in enumerate(rules))
     return totals.selectExpr(
         f"'{feed}' AS feed",
@@ -83,3 +85,8 @@ def rule_counts(df: DataFrame, feed: str, rules: tuple[Rule, ...]) -> DataFrame:
         F.col("rows_passed").cast("bigint").alias("rows_passed"),
         (F.col("n") - F.col("rows_passed")).cast("bigint").alias("rows_failed"),
     )
+
+
+def rule_counts(df: DataFrame, feed: str, rules: tuple[Rule, ...]) -> DataFrame:
+    """One row per rule with rows passed and failed, from one scan of ``df``."""
+    return counted_rules(df.agg(*passed_counts(rules)), feed, rules)

@@ -1,8 +1,9 @@
 """Each wafer's current disposition, maintained as disposition events stream in.
 
-Events are validated and enriched exactly as in the batch job (a
-stream-static join to the wafer lookup).  The newest event per wafer is a
-streaming ``max_by`` aggregation: Spark keeps one row of state per wafer in
+An event may arrive before the dies of its wafer.  So the stream keeps the
+newest event with a valid disposition of every wafer id it meets, and whether
+a wafer is known is asked only when the table is read.  The newest event is
+a streaming ``max_by`` aggregation: Spark keeps one row of state per wafer in
 the checkpointed state store, so a restart resumes without losing or
 re-applying events, and a late event never replaces a newer one.  Every
 micro-batch emits the wafers it changed (update mode); they are stored
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortfloor.operators.latest import latest_per_key
-from sortfloor.plans.dispositions import LATEST_COLUMNS, validate
+from sortfloor.plans.dispositions import LATEST_COLUMNS, kept_note, valid_value
 from sortfloor.plans.patterns import gold
 from sortfloor.sources.feeds import FEED_SCHEMAS, feed_glob
 from sortfloor.sources.tables import job_dir
@@ -40,8 +41,8 @@ class LatestDispositionStream:
                   .option("pathGlobFilter", feed_glob("dispositions")))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        accepted, _ = validate(reader.parquet(landing_dir), self.patterns)
-        state = (accepted.groupBy("wafer_id")
+        valid = reader.parquet(landing_dir).where(valid_value()).select("id", "wafer_id", "disposition", kept_note(), "entered_by", "entered_at")
+        state = (valid.groupBy("wafer_id")
                  .agg(F.max_by(F.struct(*LATEST_COLUMNS), F.struct(*ORDER)).alias("_b"))
                  .select("wafer_id", *[F.col(f"_b.{c}").alias(c) for c in LATEST_COLUMNS]))
         q = (state.writeStream.outputMode("update").foreachBatch(self._write)
@@ -49,12 +50,14 @@ class LatestDispositionStream:
         q.awaitTermination()
 
     def table(self) -> DataFrame:
-        return latest_per_key(self.spark.read.parquet(self.updates).drop("batch"), "wafer_id", ORDER,
-                              LATEST_COLUMNS)
+        """The current disposition of every wafer that is known by now."""
+        newest = latest_per_key(self.spark.read.parquet(self.updates).drop("batch"), "wafer_id", ORDER,
+                                LATEST_COLUMNS)
+        return newest.join(self.patterns.select("wafer_id"), "wafer_id", "left_semi")
 
 
 def latest_disposition_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the disposition stream over ``data_dir`` and return each wafer's current disposition."""
-    job = LatestDispositionStream(spark, job_dir(spark, "disposition_state", data_dir), gold(spark, data_dir).patterns)
+    job = LatestDispositionStream(spark, job_dir(spark, "newest_dispositions", data_dir), gold(spark, data_dir).patterns)
     job.run(data_dir)
     return job.table()

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from sortfloor.plans import clean, dispositions, yields
 from sortfloor.plans.ingest_metrics import ingest_quality_metrics
 from sortfloor.sources import ingest
-from sortfloor.sources.feeds import read_raw
+from sortfloor.sources.expectations import FEED_RULES
+from sortfloor.sources.feeds import FEED_SCHEMAS, read_raw
 from sortfloor.streaming.dispositions_stream import LatestDispositionStream
 from sortfloor.streaming.incremental_kpis import IncrementalKpis
 
@@ -88,3 +90,41 @@ def test_disposition_stream_equals_batch(spark, sf001, scratch):
     want = dispositions.latest_disposition_per_wafer(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_dispositions_that_come_before_their_wafer(spark, sf0001, scratch):
+    """The wafers of the first run are known only to the second one."""
+    from sortfloor.plans.patterns import gold
+
+    patterns = gold(spark, sf0001).patterns
+    want = dispositions.latest_disposition_per_wafer(spark, sf0001)
+    root = os.path.join(scratch, "state")
+    early = LatestDispositionStream(spark, root, patterns.where("false"))
+    early.run(sf0001)
+    assert early.table().count() == 0 < want.count()
+    late = LatestDispositionStream(spark, root, patterns)
+    late.run(sf0001)
+    assert sorted(late.table().collect()) == sorted(want.collect())
+
+
+def test_dropped_rows_are_kept_whole(spark, sf001, scratch):
+    """Rows that ingest keeps and those in quarantine are together the feed, whatever their values."""
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for feed in FEED_RULES:
+        _land(_split_feed(spark, sf001, feed, scratch, 1)[0], landing, feed, 0)
+    # Made up: parameter rows that break one or two rules, with values that text formats tend to lose.
+    odd = [(None, "", float("nan"), -0.0, 1e-310, 'say "hi"\n\u00e9', None, "", None), ("p", "x", float("inf"), None, None, None, None, None, "w"),
+           (None, "x", float("-inf"), 0.1 + 0.2, None, "NaN", "null", None, "w"), ("p", "x", None, None, None, None, None, None, None)]
+    table = spark.createDataFrame(odd, FEED_SCHEMAS["param_results"])
+    pq.write_table(table.toArrow(), os.path.join(landing, "param_results-odd.parquet"))
+    ingest.ingest_quarantine(spark, landing)
+    dropped = ingest.ingest_quarantine(spark, landing)
+    assert dropped.where("feed = 'param_results' AND size(failed_rules) = 2").count() >= 1
+    assert dropped.where("_source_file IS NULL OR size(failed_rules) = 0").count() == 0
+    for feed, schema in FEED_SCHEMAS.items():
+        if feed in FEED_RULES:
+            rebuilt = dropped.where(F.col("feed") == feed).select(F.from_json("record", schema).alias("r")).select("r.*")
+            both = rebuilt.unionByName(ingest.ingest(spark, landing, feed).drop(*ingest.LINEAGE))
+            rows = lambda df: sorted(map(repr, df.collect()))
+            assert rows(both) == rows(read_raw(spark, landing, feed))
