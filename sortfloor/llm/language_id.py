@@ -15,9 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sortfloor.llm.common import read_table
+from sortfloor.llm.common import read_table, stored
 
 #: N-grams of 1 to 4 bytes are hashed to this many features.
 LONGEST = 4
@@ -28,6 +28,9 @@ UNKNOWN = "und"
 
 HELD_OUT = "crc32(cast(cast(doc_id AS string) AS binary)) % 5 = 0"
 
+#: Tasks over which the training sample, which is bounded, is spread.
+PARTS = 8
+
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -58,65 +61,84 @@ class LanguageModel:
         length = np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
         return present @ self.weights / length + self.bias
 
-    @classmethod
-    def fit(cls, bits: np.ndarray, labels: np.ndarray, landmarks: int, ridge: float) -> LanguageModel:
-        """Learn from rows of packed n-gram bits; the landmarks are taken evenly from all languages."""
-        languages = sorted(set(labels))
-        rows = lambda chosen: np.unpackbits(bits[chosen], axis=1).astype(np.float32)
-        unit = lambda x: x / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
-        places = [np.flatnonzero(labels == language) for language in languages]
-        chosen = np.concatenate([p[:max(1, landmarks // len(languages))] for p in places])
-        marks = unit(rows(chosen))
-        values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
-        sound = values > 1e-6 * values.max()
-        whiten = vectors[:, sound] / np.sqrt(values[sound])
-        mapped = np.concatenate([unit(rows(slice(at, at + 256))) @ marks.T for at in range(0, len(bits), 256)]) @ whiten
-        target = np.where(labels[:, None] == np.array(languages)[None, :], 1.0, -1.0)
-        centre, mean = mapped.mean(axis=0), target.mean(axis=0)
-        inner = mapped - centre
-        beta = np.linalg.solve(inner.T @ inner + ridge * np.eye(inner.shape[1]), inner.T @ (target - mean))
-        return cls(languages, (marks.T @ (whiten @ beta)).astype(np.float32), mean - centre @ beta)
+
+def unit(present: np.ndarray) -> np.ndarray:
+    """Rows of 0 and 1, scaled in place to length 1."""
+    present /= np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+    return present
+
+
+def ngram_bits(texts: DataFrame) -> DataFrame:
+    """``lang``, ``order`` and the packed n-gram bits of each text."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part, packed = batch.slice(at, 256), []
+                for text in part.column("text"):
+                    present = np.zeros(FEATURES, dtype=np.uint8)
+                    mark_ngrams(text.as_py(), present)
+                    packed.append(np.packbits(present).tobytes())
+                yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("order"), pa.array(packed, pa.binary())], names=["lang", "order", "bits"])
+
+    return texts.select("text", "lang", "order").mapInArrow(each, "lang string, order long, bits binary")
+
+
+def rows_of(bits: list[bytes]) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(b"".join(bits), dtype=np.uint8).reshape(len(bits), -1), axis=1).astype(np.float32)
 
 
 def train(docs: DataFrame, sample: int = 4000, landmarks: int = 256, ridge: float = 0.1) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of at most ``sample`` rows, the same number for each language if it has them.
 
-    Rows without ``lang`` or without letters teach nothing.  The rows are
-    chosen by a hash of the text, so the same table gives the same model.
+    Rows without ``lang`` or without letters teach nothing, and equal texts
+    count once.  The rows are chosen by a hash of the text, so the same table
+    gives the same model.  Only the landmarks reach the driver; the regression
+    needs no more than sums of products over the sample, which tasks return.
     """
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text", F.col("lang").cast("string"))
+    nothing = LanguageModel([], np.zeros((FEATURES, 0), dtype=np.float32), np.zeros(0))
+    labelled = docs.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}")).select("text", F.col("lang").cast("string").alias("lang"))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample).collect()}
     if not counts:
-        return LanguageModel([], np.zeros((FEATURES, 0), dtype=np.float32), np.zeros(0))
+        return nothing
     each = max(1, sample // len(counts))
     # Of a language with n rows, those whose hash is in the lowest 2 * each / n of all hashes; then the first of these.
     wide = labelled.withColumn("order", F.xxhash64("text"))
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 2 * each / n))))
     near = wide.where(F.pmod("order", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    near = near.groupBy("order", "lang").agg(F.first("text").alias("text"))  # copies count once
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    near = near.groupBy("order", "lang").agg(F.first("text").alias("text"))
+    first = near.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("place") <= each)
+    chosen = stored(first.repartition(PARTS), "language-sample")
+    marks = ngram_bits(chosen.where(F.col("place") <= max(1, landmarks // len(counts)))).orderBy("lang", "order").select("bits").toArrow()["bits"].to_pylist()
+    if not marks:
+        return nothing
+    languages = sorted(r["lang"] for r in chosen.select("lang").distinct().collect())
+    kernel = unit(rows_of(marks))
+    values, vectors = np.linalg.eigh((kernel @ kernel.T).astype(np.float64))
+    sound = values > 1e-6 * values.max()
+    whiten = vectors[:, sound] / np.sqrt(values[sound])
+    shared = docs.sparkSession.sparkContext.broadcast((marks, whiten, languages))
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, whiten, languages = shared.value
+        marks, total = unit(rows_of(marks)), 0.0
         for batch in batches:
-            packed = []
-            for text in batch.column(0):
-                present = np.zeros(FEATURES, dtype=np.uint8)
-                mark_ngrams(text.as_py(), present)
-                packed.append(np.packbits(present).tobytes() if has_letter(text.as_py()) else None)
-            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch.column(1), batch.column(2)], names=["bits", "lang", "order"])
-
-    rows = near.select("text", "lang", "order").mapInArrow(features, "bits binary, lang string, order long").where("bits IS NOT NULL")
-    found = rows.orderBy("order", "lang").limit(2 * sample).toArrow()
-    taken: dict[str, int] = {}
-    keep = []
-    for at, language in enumerate(found["lang"].to_pylist()):
-        taken[language] = taken.get(language, 0) + 1
-        if taken[language] <= each:
-            keep.append(at)
-    if not keep:
-        return LanguageModel([], np.zeros((FEATURES, 0), dtype=np.float32), np.zeros(0))
-    found = found.take(keep)
-    bits = np.frombuffer(b"".join(found["bits"].to_pylist()), dtype=np.uint8).reshape(len(found), -1)
-    return LanguageModel.fit(bits, np.array(found["lang"].to_pylist(), dtype=object), landmarks, ridge)
+            for at in range(0, len(batch), 64):
+                part = batch.slice(at, 64)
+                target = np.array(part.column("lang").to_pylist(), dtype=object)[:, None] == np.array(languages, dtype=object)[None, :]
+                seen = unit(rows_of(part.column("bits").to_pylist())) @ marks.T @ whiten
+                both = np.concatenate([seen, np.where(target, 1.0, -1.0), np.ones((len(part), 1))], axis=1)
+                total = total + both.T @ both
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+
+    sums = sum(np.frombuffer(r["sums"]) for r in ngram_bits(chosen).mapInArrow(products, "sums binary").collect())
+    size, count = whiten.shape[1], len(languages)
+    sums = sums.reshape(size + count + 1, -1)
+    n, centre, mean = sums[-1, -1], sums[-1, :size] / sums[-1, -1], sums[-1, size:-1] / sums[-1, -1]
+    inner = sums[:size, :size] - n * np.outer(centre, centre)
+    cross = sums[:size, size:-1] - n * np.outer(centre, mean)
+    beta = np.linalg.solve(inner + ridge * np.eye(size), cross)
+    return LanguageModel(languages, (kernel.T @ (whiten @ beta)).astype(np.float32), mean - centre @ beta)
 
 
 def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -157,12 +179,18 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scored(docs, model).drop("letters")
 
 
-def keep_known(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the texts that are in no language: those that are null or have no letter.
+def keep_known(docs: DataFrame, model: LanguageModel, least: float = 0.4, short: int = 40) -> DataFrame:
+    """``docs`` without the texts that are in no language that the model knows.
 
-    All others stay, also when the model has learned no language.
+    These are texts that are null or have no letter, and those whose best
+    language scores below ``least``.  Texts in other languages, code and
+    encoded data score 0.3 to 0.4; of held-out texts in a known language about
+    one in 4,000 does.  A text of fewer than ``short`` characters says too
+    little and stays.  So do all texts with letters when the model has learned
+    no language.
     """
-    return scored(docs, model).where("letters").select("row.*")
+    sure = (F.col("score") >= least) | (F.length("row.text") < short) if model.languages else F.lit(True)
+    return scored(docs, model).where(F.col("letters") & sure).select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

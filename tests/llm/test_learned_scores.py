@@ -21,6 +21,8 @@ def test_languages(spark):
     assert sum(r["lang"] == r["lang_pred"] for r in found) >= 57 and all(0 <= r["score"] <= 1 for r in found)
     odd = spark.createDataFrame([(1, None, None, 0.0), (2, "12 ² !", "xx", 0.0), (3, "", "xx", 0.0), (4, "schung " * 90_000, None, 0.0)], docs.schema)
     assert [r["lang_pred"] for r in language_id.predict(odd, model).orderBy("row.doc_id").collect()] == ["und"] * 3 + ["yy"]
+    strange = spark.createDataFrame([(7, "Ωρα να φύγουμε από εδώ, είπε ο γέρος στη θάλασσα.", None, 0.0), (8, "ω", None, 0.0)], docs.schema)
+    assert [r["doc_id"] for r in language_id.keep_known(strange, model).collect()] == [8]
     kept = language_id.keep_known(odd, model)
     assert kept.columns == docs.columns and [r["doc_id"] for r in kept.collect()] == [4]
     assert language_id.predict(odd, language_id.train(docs.where("false"))).where("lang_pred != 'und'").count() == 0
