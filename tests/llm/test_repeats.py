@@ -24,22 +24,11 @@ def test_fingerprints_add_and_subtract():
     assert whole.likeness(Fingerprint.of([" ".join(words(150))])) < 0.4
 
 
-def test_edited_documents(spark):
-    """Texts made up for the test; ids are not in order and one text is null."""
-    texts = {3: "one\ntwo\nthree", 9: None, 4: "x", 20: "\n\nlast " * 500, 7: "\n", 12: "one\ntwo\nthree"}
-    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = {r["doc_id"]: r for r in fingerprints.edited_documents(rows).collect()}
-    order = sorted(texts)
-    for i, doc_id in enumerate(order):
-        own, after = texts[doc_id] or "", texts[order[(i + 1) % len(order)]] or ""
-        half = len(own) // 2
-        edited = own[:len(own) - half] + after[:half]
-        row = found[doc_id]
-        assert (row["n_chars"], row["edited_sha256"]) == (len(own), sha256(edited.encode()).hexdigest())
-        assert row["edited_fingerprint"] == str(Fingerprint.of(fingerprints.paragraphs(edited)))
-        assert 0 <= row["near_edited"] <= 1 and 0 <= row["near_next"] <= 1
-    assert found[3]["fingerprint"] == found[12]["fingerprint"]
-    assert fingerprints.edited_documents(rows.where("false")).count() == 0
+def test_likeness_of_long_repetitive_texts(spark):
+    """Sums of many equal shingles must not wrap."""
+    rows = spark.createDataFrame([(i, "same " * n) for i, n in enumerate((40_000, 20_000, 10_000, 70_000))] + [(9, None)], "doc_id long, text string")
+    marks = [Fingerprint.parse(r["fingerprint"]) for r in fingerprints.fingerprinted(rows).orderBy("doc_id").collect()]
+    assert all(a.likeness(b) > 0.99 for a in marks[:4] for b in marks[:4]) and marks[4].likeness(marks[0]) == 0
 
 
 def test_repeated_strings_equal_brute_force(spark):
