@@ -3,8 +3,9 @@
 Every sequence has three capacities: tokens, documents, and attention cost
 (the sum of squared lengths).  A piece of text goes to the open sequence
 that has room in all three and is left with the smallest weighted residual
-norm.  Each task tokenizes its documents and packs them window by window,
-so no token is shuffled and memory stays bounded.
+norm.  Each task tokenizes its documents and packs them window by window, so
+memory stays bounded; the few sequences that no task could fill are packed
+again together.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,12 +21,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sortfloor.llm.common import read_table
+from sortfloor.llm.common import read_table, stored
 
 #: The split pattern that the byte-level vocabulary was made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-LONG_SPACE = re.compile(r"\s{20000}")
+#: The fast tokenizer takes time that grows with the square of such a run.
+LONG_SPACE = re.compile(r"\s{1000}")
 
 SEQUENCES = ("sequence_id long, n_tokens long, ids binary, "
              "pieces array<struct<doc_id: long, piece: int, start: long, length: long, offset: long>>")
@@ -46,14 +48,19 @@ def sturdy_tokenizer(vocabulary: str):
     """The same tokenizer from its JSON file: about eight times slower, but with no limit on the length of a run."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(f"{vocabulary}.json")
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(f"{vocabulary}.json")
+
+
+@lru_cache(maxsize=2)
+def special_token(vocabulary: str) -> re.Pattern:
+    """Matches the texts that have an id of their own, such as an end-of-text mark."""
+    found = [re.escape(token.content) for token in sturdy_tokenizer(vocabulary).get_added_tokens_decoder().values()]
+    return re.compile("|".join(found) or "(?!)")
 
 
 def token_ids(vocabulary: str, text: str) -> list[int]:
-    """The ids of a text; strings that look like special tokens are ordinary text."""
-    if LONG_SPACE.search(text):  # the fast one's pattern matcher runs out of stack here
+    """The ids that the JSON file's tokenizer gives a text, special tokens that stand in it included."""
+    if LONG_SPACE.search(text) or special_token(vocabulary).search(text):
         return sturdy_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
     return fast_tokenizer(vocabulary).encode_ordinary(text)
 
@@ -120,20 +127,33 @@ class Packer:
             return sequences, []
         return done, rest
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+    def documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sequences of rows with ``doc_id`` and ``text``."""
+        texts = (row for batch in batches for row in zip(*batch.columns))
+        yield from self.sequences((self.pieces(doc_id.as_py(), text.as_py()) for doc_id, text in texts), TaskContext.get().partitionId() << 32)
+
+    def again(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """New sequences of the pieces of others."""
+        def pieces(row: dict) -> Iterator[tuple]:
+            ids = np.frombuffer(row["ids"], dtype="<u4")
+            for p in row["pieces"]:
+                yield p["doc_id"], p["piece"], p["start"], ids[p["offset"]:p["offset"] + p["length"]]
+
+        rows = (row for batch in batches for row in batch.to_pylist())
+        yield from self.sequences(map(pieces, rows), (1 << 62) + (TaskContext.get().partitionId() << 32))
+
+    def sequences(self, groups: Iterable[Iterable[tuple]], number: int) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
         size = 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                new = list(self.pieces(doc_id.as_py(), text.as_py()))
-                waiting += new
-                size += sum(len(p[3]) for p in new)
-                if size >= self.window:
-                    done, waiting = self.packed(waiting, last=False)
-                    size = sum(len(p[3]) for p in waiting)
-                    yield from self.rows(done, number)
-                    number += len(done)
+        for group in groups:
+            new = list(group)
+            waiting += new
+            size += sum(len(p[3]) for p in new)
+            if size >= self.window:
+                done, waiting = self.packed(waiting, last=False)
+                size = sum(len(p[3]) for p in waiting)
+                yield from self.rows(done, number)
+                number += len(done)
         yield from self.rows(self.packed(waiting, last=True)[0], number)
 
     @staticmethod
@@ -179,7 +199,11 @@ def pack(docs: DataFrame, vocabulary: str | None = None, separator: int = 0, tok
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     packer = Packer(vocabulary, separator, (tokens, documents, attention), weights, window, full)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packer, SEQUENCES)
+    packed = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(packer.documents, SEQUENCES), "packed-sequences")
+    filled = F.col("n_tokens") >= full * tokens
+    left = packed.where(~filled).agg(F.sum("n_tokens")).first()[0] or 0
+    rest = packed.where(~filled).repartition(-(-left // window) or 1)
+    return packed.where(filled).union(rest.mapInArrow(packer.again, SEQUENCES))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

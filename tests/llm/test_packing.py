@@ -40,3 +40,15 @@ def test_every_capacity_is_kept(capacity):
     place = packing.best_fit(lengths, capacity, (1.0, 0.1, 0.1))
     for used, most in zip((lengths, np.ones(500), lengths**2), capacity):
         assert np.bincount(place, weights=used).max() <= most
+
+
+def test_few_sequences_from_many_tasks(spark):
+    """Each task has too little to fill its sequences."""
+    docs = spark.createDataFrame([(i, "word " * (i * 37 % 900)) for i in range(300)], "doc_id long, text string").repartition(40)
+    rows = packing.pack(docs).select("sequence_id", "n_tokens").collect()
+    assert len({r["sequence_id"] for r in rows}) == len(rows) <= sum(r["n_tokens"] for r in rows) / 2048 + 2
+
+
+def test_special_token_has_its_own_id():
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    assert 50256 in packing.token_ids(vocabulary, "one <|endoftext|> two") and 50256 not in packing.token_ids(vocabulary, "one <|endoftex|> two")
