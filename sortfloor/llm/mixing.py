@@ -117,7 +117,9 @@ def taken_spans(sizes: DataFrame, targets: DataFrame, block_words: int, shard_bl
     ``words``.  The last block that a source gives is cut so that the source
     meets its target to the word.
     """
-    draws = shard_draws(targets, block_words, shard_blocks, seed)
+    # Few rows stand for many blocks each, so they are spread by shard before the blocks are listed.
+    parts = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = stored(shard_draws(targets, block_words, shard_blocks, seed), "shard-draws").repartition(parts, "source", "shard")
     all_blocks = F.ceil(F.col("source_size") / block_words)
     slots = (draws.withColumn("slot", F.explode(F.sequence("first", F.col("after") - 1)))
              .withColumn("blocks", all_blocks)
@@ -135,7 +137,8 @@ def taken_spans(sizes: DataFrame, targets: DataFrame, block_words: int, shard_bl
               .withColumnRenamed("source", "of").withColumnRenamed("block", "its_block"))
     from_word = F.greatest(F.col("start"), F.col("block") * block_words)
     to_word = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("take"))
-    return (slots.join(pieces, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("its_block")))
+    # Blocks grow with the documents although they come from a small table, so neither side may be broadcast.
+    return (slots.hint("merge").join(pieces, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("its_block")))
             .select("doc_id", "text_hash", "pass", "shard", (from_word - F.col("start")).alias("first"), (to_word - from_word).alias("words"))
             .where("words > 0"))
 
@@ -172,8 +175,8 @@ class SourceMix:
         return self._by_document(self.rows, words, "left").select(
             "doc_id", "source", "size", F.coalesce("words", F.lit(0)).alias("taken"))
 
-    def documents(self) -> DataFrame:
-        """The mixed documents with all their columns.
+    def documents(self, lengths: Sequence[str] = ()) -> DataFrame:
+        """The mixed documents with all their columns; those named ``lengths`` are set to the new text's characters.
 
         A document is returned once for each pass that takes words of it: its
         whole text, or the words taken in their order.
@@ -188,8 +191,8 @@ class SourceMix:
         parts = F.transform("spans", lambda s: F.array_join(F.slice(words, (s["first"] + 1).cast("int"), s["words"].cast("int")), ""))
         row = F.col("row").withField("text", F.when(F.col("whole"), F.col("row.text")).otherwise(F.array_join(parts, "")))
         mixed = found.select(row.alias("row"))
-        if "n_chars" in self.docs.columns:
-            mixed = mixed.select(F.col("row").withField("n_chars", F.length("row.text").cast("long")).alias("row"))
+        for name in lengths:
+            mixed = mixed.select(F.col("row").withField(name, F.length("row.text").cast("long")).alias("row"))
         return mixed.select("row.*")
 
 
