@@ -159,7 +159,8 @@ def read_records(index: DataFrame) -> DataFrame:
                     found = [parse(data[r["offset"]:r["offset"] + r["length"]]) for r in records]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], names=names)
 
-    return index.repartition("path").sortWithinPartitions("path", "frame", "offset").mapInArrow(each, RECORD)
+    parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return index.repartition(parts, "path").sortWithinPartitions("path", "frame", "offset").mapInArrow(each, RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
