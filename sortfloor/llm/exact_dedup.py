@@ -52,7 +52,8 @@ class DigestIndex:
         text that the index holds keeps its document.  Adding a batch again
         changes nothing.
         """
-        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("copies"))
+        # Written first, or the join would move below the aggregate and get every copy of a frequent text.
+        groups = stored(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("copies")), "new-digests")
         new = groups.hint("merge").join(self.rows().select("digest"), "digest", "left_anti").select("digest", "keep_id", "copies")
         new.repartition(self.buckets, "digest").write.insertInto(self.table)
 
