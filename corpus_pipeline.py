@@ -30,7 +30,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and cut documents so that every source gives its share of the words."""
-    return mixing.SourceMix(docs).documents()
+    return mixing.SourceMix(docs).documents(lengths=["n_chars"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
