@@ -178,3 +178,22 @@ def recent(accepted: DataFrame, n: int = 10) -> DataFrame:
 def recent_dispositions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n most recent accepted disposition events across all wafers."""
     return recent(accepted_events(spark, data_dir), n)
+
+
+def backlog(patterns: DataFrame, sessions: DataFrame, accepted: DataFrame) -> DataFrame:
+    """How far the review of conspicuous wafers is, and how long the first decision takes, by site and class."""
+    wafers = (patterns.where(~F.col("pattern_class").isin(*NO_PATTERN) | F.col("is_anomalous"))
+              .select("wafer_id", "site", "pattern_class").dropDuplicates(["wafer_id"]))
+    decided = latest_of(accepted).select("wafer_id", "disposition").join(accepted.groupBy("wafer_id").agg(F.min("entered_at").alias("first_at")), "wafer_id")
+    rows = wafers.join(decided, "wafer_id", "left").join(sessions.select("wafer_id", "sort_end"), "wafer_id", "left")
+    hours = (F.unix_micros("first_at") - F.unix_micros("sort_end")) / 3.6e9
+    states = {"on_hold": "HOLD", "to_reprobe": "REPROBE", "released": "RELEASE", "scrapped": "SCRAP"}
+    return rows.groupBy("site", "pattern_class").agg(
+        F.count("*").alias("wafers"), F.count_if(F.col("disposition").isNull()).alias("undecided"),
+        *(F.count_if(F.col("disposition") == value).alias(name) for name, value in states.items()), F.median(hours).alias("median_hours_to_first"))
+
+
+def disposition_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of the review work per site and pattern class."""
+    g = gold(spark, data_dir)
+    return backlog(g.patterns, g.sessions, accepted_events(spark, data_dir, g))

@@ -125,3 +125,10 @@ def test_zone_rates_add_up(spark, sf001):
     total = g.map.count()
     assert g.zones.agg(F.sum("n_dies")).first()[0] == total
     assert math.isfinite(total)
+
+
+@pytest.mark.parametrize("size", [2, 3, 4])
+def test_square_blobs_are_measured_along_x(spark, size):
+    wf = WaferFeatures(_disc_dies(spark, {(4 + i, 3 + j) for i in range(size) for j in range(size)}))
+    blob = wf.largest_blob.first()
+    assert blob["cc_largest_length"] == size - 1 and blob["cc_largest_elongation"] == pytest.approx(1)
