@@ -89,7 +89,7 @@ def test_every_passage_of_two_documents_is_found(spark):
 def test_a_passage_in_all_documents_gives_each_a_few_partners(spark):
     passage = words(70)
     docs = spark.createDataFrame([(i, " ".join(words(20) + passage + words(20))) for i in range(200)], "doc_id long, text string")
-    matches = fuzzy_passages.seed_matches(docs)
+    matches = fuzzy_passages.seed_matches(fuzzy_passages.comparable(docs)[0])
     partners = matches.select("doc_id").union(matches.select("other_id")).groupBy("doc_id").count().collect()
     assert len(partners) == 200 and max(r["count"] for r in partners) <= 2 * 110 // 5
     assert {r["doc_id"] for r in fuzzy_passages.passages(docs).collect()} == set(range(200))
