@@ -107,8 +107,9 @@ def score_params(joined: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def param_joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    return joined_params(kept_rows(spark, data_dir, "param_results"),
-                         clean_die_results(spark, data_dir))
+    """Measurements with their die's site, product and wafer; joined once, then read by all that need them."""
+    return derived_table(spark, data_dir, "joined_params", lambda: joined_params(
+        kept_rows(spark, data_dir, "param_results"), clean_die_results(spark, data_dir)))
 
 
 def param_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
