@@ -2,10 +2,9 @@
 
 Classification metrics are computed from the (label, prediction) pair
 counts, a frame bounded by the number of classes squared.  ROC AUC and the
-best-F1 threshold sweep the distinct score values in order; the scores are
-rounded (to 4 or 2 decimals) before they get here, so the number of
-distinct values is bounded by the score's range and precision, not by the
-number of rows.
+best-F1 threshold sweep the distinct score values in order: sums run within
+ranges of the scores and range totals carry them on, so scores of any
+precision stay spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +16,9 @@ from pyspark.sql import functions as F
 
 FOLD_SALT_BITS = 6
 
+#: Ranges in which running sums over scores are taken.
+SCORE_RANGES = 200
+
 
 def labelled(df: DataFrame, label: str = "reviewed_pattern") -> DataFrame:
     """Rows whose label is present: not NULL and not the empty text."""
@@ -58,19 +60,31 @@ def class_metrics(df: DataFrame, label: str, pred: str) -> DataFrame:
     return totals.select(F.explode(F.concat(overall, "recalls")).alias("m")).select("m.*")
 
 
-def _score_counts(df: DataFrame, score: str, positive: Column) -> DataFrame:
-    return (df.filter(F.col(score).isNotNull())
-            .groupBy(F.col(score).alias("s"))
-            .agg(F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg")))
+def score_curve(df: DataFrame, score: str, positive: Column) -> DataFrame:
+    """For each distinct score ``s`` its ``pos`` and ``neg`` rows, those below it, and all there are."""
+    counts = (df.filter(F.col(score).isNotNull())
+              .groupBy(F.col(score).alias("s"))
+              .agg(F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg")))
+    ends = F.lit(sorted(set(counts.approxQuantile("s", [i / SCORE_RANGES for i in range(1, SCORE_RANGES)], 1e-3)))).cast("array<double>")
+    ranged = counts.withColumn("range", F.size(F.filter(ends, lambda end: end < F.col("s"))))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = Window.partitionBy()
+    sums = ranged.groupBy("range").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    carried = sums.select("range", F.sum("p").over(before).alias("p"), F.sum("n").over(before).alias("n"),
+                          F.sum("p").over(everywhere).alias("pos_all"), F.sum("n").over(everywhere).alias("neg_all"))
+    inside = Window.partitionBy("range").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    below = ranged.withColumn("pos_in", F.sum("pos").over(inside)).withColumn("neg_in", F.sum("neg").over(inside)).join(carried, "range")
+
+    def total(a: str, b: str) -> Column:
+        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+
+    return below.select("s", "pos", "neg", total("p", "pos_in").alias("pos_below"), total("n", "neg_in").alias("neg_below"), "pos_all", "neg_all")
 
 
 def roc_auc(df: DataFrame, score: str, positive: Column) -> DataFrame:
     """One row (auc, n_pos, n_neg): P(positive scores above negative), ties count one half."""
-    counts = _score_counts(df, score, positive)
-    below = F.sum("neg").over(Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1))
-    terms = counts.select("pos", "neg", (F.col("pos") * (F.coalesce(below, F.lit(0)) + 0.5 * F.col("neg")))
-                          .alias("wins"))
-    agg = terms.agg(F.sum("wins").alias("wins"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
+    wins = F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))
+    agg = score_curve(df, score, positive).agg(F.sum(wins).alias("wins"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     n_pos = F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint")
     n_neg = F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint")
     return agg.select(F.when((n_pos > 0) & (n_neg > 0), F.col("wins") / (n_pos * n_neg)).alias("auc"),
@@ -79,15 +93,9 @@ def roc_auc(df: DataFrame, score: str, positive: Column) -> DataFrame:
 
 def best_f1_threshold(df: DataFrame, score: str, positive: Column) -> DataFrame:
     """The distinct score whose ``score >= t`` flag has the best F1 (smallest t on ties)."""
-    counts = _score_counts(df, score, positive)
-    w = Window.orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    total_pos = F.sum("pos").over(Window.partitionBy())
-    cum = counts.select("s", F.sum("pos").over(w).alias("tp"), F.sum("neg").over(w).alias("fp"),
-                        total_pos.alias("P"))
-    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
-    recall = F.col("tp") / F.col("P")
-    scored = cum.filter(F.col("P") > 0).select(
-        F.col("s").alias("threshold"), precision.alias("precision"), recall.alias("recall"))
+    hits, flagged = F.col("pos_all") - F.col("pos_below"), F.col("pos_all") + F.col("neg_all") - F.col("pos_below") - F.col("neg_below")
+    scored = score_curve(df, score, positive).filter("pos_all > 0").select(
+        F.col("s").alias("threshold"), (hits / flagged).alias("precision"), (hits / F.col("pos_all")).alias("recall"))
     f1 = F.when(F.col("precision") + F.col("recall") > 0,
                 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))).otherwise(0.0)
     scored = scored.withColumn("f1", f1)
