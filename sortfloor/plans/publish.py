@@ -13,24 +13,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortfloor.plans import clean, yields
+from sortfloor.plans import clean, learning, models, patterns, yields
 from sortfloor.plans.patterns import NO_PATTERN, gold, weekly
 from sortfloor.session import new_run_dir
 from sortfloor.sources.feeds import RAW_TABLES, read_raw
-from sortfloor.sources.tables import job_dir, replace_table
+from sortfloor.sources.tables import job_dir, latest_version, replace_table
 
 SAMPLE_ROWS = 5
 
-# Comments attached to the published tables (a later comment for the same
-# table replaces an earlier one).
-TABLE_COMMENTS: tuple[tuple[str, str], ...] = (
-    ("clean_die_results", "Cleaned die results: one row per probed die per sort session."),
-    ("clean_param_results", "Cleaned parametric measurements scored against the pre-event baseline."),
-    ("clean_wafer_master", "Lot and wafer reference with standardised product, foundry and site."),
-    ("clean_equip_changes", "Equipment and recipe change log."),
-    ("clean_wafer_labels", "Engineer review labels of wafer maps."),
-    ("dispositions", "Append-only log of operator dispositions."),
-)
+#: The published gold tables, with the comment that readers see in the catalog and in the dictionary.
+GOLD_TABLES = {
+    "daily_test_kpis": (yields.daily_test_kpis, "Daily first-pass yield and retest rate by site, product and foundry, with a trailing baseline."),
+    "weekly_bin_mix": (yields.weekly_bin_mix, "Weekly failing dies by hard bin: the top five of each site and product, the rest as Other."),
+    "param_drift_daily": (yields.param_drift_daily, "Daily mean z-score and limit-breach rate of the monitored parameters."),
+    "throughput_daily": (yields.throughput_daily, "Daily units per hour by site and product."),
+    "clean_equip_changes": (clean.clean_equip_changes, "Equipment and recipe change log."),
+    "impact_cumulative": (yields.impact_cumulative, "Cumulative lost dies and their cost in US dollars, by site."),
+    "wafer_patterns": (patterns.wafer_patterns, "One row per wafer: equipment, yield, pattern class, likely cause and anomaly score."),
+    "pattern_weekly": (patterns.pattern_weekly, "Weekly wafers by site, product and pattern class."),
+    "pattern_confusion_matrix": (models.pattern_confusion_matrix, "Wafers by the engineer's pattern and the predicted one."),
+    "model_metrics_table": (learning.model_metrics_table, "Quality of the models in production and of the rules."),
+}
 
 
 def _comments(comments: Iterable[tuple[str, str]]) -> dict[str, str]:
@@ -70,21 +73,35 @@ def data_dictionary_of(spark: SparkSession, tables: Mapping[str, DataFrame],
         rows, "table_name string, table_comment string, position int, column_name string, data_type string")
 
 
-def published_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {
-        "clean_die_results": clean.clean_die_results(spark, data_dir),
-        "clean_param_results": clean.clean_param_results(spark, data_dir),
-        "clean_wafer_master": clean.clean_wafer_master(spark, data_dir),
-        "clean_equip_changes": clean.clean_equip_changes(spark, data_dir),
-        "clean_wafer_labels": clean.clean_wafer_labels(spark, data_dir),
-        "dispositions": read_raw(spark, data_dir, "dispositions"),
-    }
+def name_table(spark: SparkSession, name: str, path: str, comment: str | None = None) -> None:
+    """Let ``name`` in Spark's catalog stand for the written table at ``path``, with its comment.
+
+    A name that exists moves to the new path; its columns must be the same.
+    Without a comment it keeps the one it has.
+    """
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path, source="parquet")
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
+    if comment is not None:
+        spark.sql(f"COMMENT ON TABLE {name} IS :comment", {"comment": comment})
+
+
+def publish_gold(spark: SparkSession, data_dir: str, database: str = "gold") -> dict[str, DataFrame]:
+    """Write the gold tables and name them, with their comments, in ``database`` of Spark's catalog."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    written = {}
+    for name, (build, comment) in GOLD_TABLES.items():
+        folder = f"{job_dir(spark, 'gold', data_dir)}/{name}"
+        written[name] = replace_table(build(spark, data_dir), folder)
+        name_table(spark, f"{database}.{name}", latest_version(spark, folder), comment)
+    return written
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dictionary of the published silver tables, with a markdown document."""
-    out = new_run_dir(spark, "dictionary")
-    return data_dictionary_of(spark, published_tables(spark, data_dir), TABLE_COMMENTS, f"{out}/data_dictionary.md")
+    """Publish the gold tables and return their columns; a markdown document shows sample rows, too."""
+    comments = [(name, comment) for name, (_, comment) in GOLD_TABLES.items()]
+    return data_dictionary_of(spark, publish_gold(spark, data_dir), comments, f"{new_run_dir(spark, 'dictionary')}/data_dictionary.md")
 
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": "",
@@ -114,8 +131,6 @@ def csv_extracts_of(spark: SparkSession, extracts: Mapping[str, tuple[DataFrame,
 
 def csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven gold tables as headed CSV; the pattern table only for patterned or anomalous wafers."""
-    from sortfloor.plans.models import rule_metrics_table
-
     g = gold(spark, data_dir)
     kpis = yields.daily_test_kpis(spark, data_dir)
     extracts = {
@@ -124,7 +139,7 @@ def csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         "param_drift_daily": (yields.param_drift_daily(spark, data_dir), None),
         "impact_cumulative": (yields.impact(kpis), None),
         "pattern_weekly": (weekly(g.patterns), None),
-        "model_metrics": (rule_metrics_table(g.spatial), None),
+        "model_metrics": (models.rule_metrics_table(g.spatial), None),
         "wafer_patterns": (g.patterns, ~F.col("pattern_class").isin(*NO_PATTERN) | F.col("is_anomalous")),
     }
     return csv_extracts_of(spark, extracts, new_run_dir(spark, "extracts"))
