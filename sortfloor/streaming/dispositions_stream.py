@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from sortfloor.operators.latest import latest_per_key
 from sortfloor.plans.dispositions import LATEST_COLUMNS, kept_note, valid_value
 from sortfloor.plans.patterns import gold
-from sortfloor.sources.feeds import FEED_SCHEMAS, feed_glob
+from sortfloor.sources.feeds import stream_raw
+from sortfloor.sources.storage import path_exists
 from sortfloor.sources.tables import job_dir
 
 ORDER = ("entered_at", "id")
+STORED = "wafer_id string, id long, disposition string, note string, entered_by string, entered_at timestamp"
 
 
 class LatestDispositionStream:
@@ -37,11 +39,8 @@ class LatestDispositionStream:
         batch.write.mode("overwrite").parquet(f"{self.updates}/batch={batch_id}")
 
     def run(self, landing_dir: str, max_files_per_trigger: int | None = None) -> None:
-        reader = (self.spark.readStream.schema(FEED_SCHEMAS["dispositions"])
-                  .option("pathGlobFilter", feed_glob("dispositions")))
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        valid = reader.parquet(landing_dir).where(valid_value()).select("id", "wafer_id", "disposition", kept_note(), "entered_by", "entered_at")
+        events = stream_raw(self.spark, landing_dir, "dispositions", max_files_per_trigger)
+        valid = events.where(valid_value()).select("id", "wafer_id", "disposition", kept_note(), "entered_by", "entered_at")
         state = (valid.groupBy("wafer_id")
                  .agg(F.max_by(F.struct(*LATEST_COLUMNS), F.struct(*ORDER)).alias("_b"))
                  .select("wafer_id", *[F.col(f"_b.{c}").alias(c) for c in LATEST_COLUMNS]))
@@ -51,6 +50,8 @@ class LatestDispositionStream:
 
     def table(self) -> DataFrame:
         """The current disposition of every wafer that is known by now."""
+        if not path_exists(self.spark, self.updates):  # no event has come yet
+            return self.spark.createDataFrame([], STORED)
         newest = latest_per_key(self.spark.read.parquet(self.updates).drop("batch"), "wafer_id", ORDER,
                                 LATEST_COLUMNS)
         return newest.join(self.patterns.select("wafer_id"), "wafer_id", "left_semi")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from sortfloor.plans.clean import clean_dies
 from sortfloor.plans.yields import KPI_KEYS, kpis_from_counts
 from sortfloor.sources.expectations import FEED_RULES, keep_condition
-from sortfloor.sources.feeds import FEED_SCHEMAS, feed_glob
+from sortfloor.sources.feeds import stream_raw
 from sortfloor.sources.storage import path_exists
 from sortfloor.sources.tables import job_dir
 
@@ -83,11 +83,8 @@ class IncrementalKpis:
         part.unpersist()
 
     def run(self, landing_dir: str, max_files_per_trigger: int | None = None) -> None:
-        reader = (self.spark.readStream.schema(FEED_SCHEMAS["die_results"])
-                  .option("pathGlobFilter", feed_glob("die_results")))
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        q = (reader.parquet(landing_dir).writeStream.foreachBatch(self.update)
+        dies = stream_raw(self.spark, landing_dir, "die_results", max_files_per_trigger)
+        q = (dies.writeStream.foreachBatch(self.update)
              .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
         q.awaitTermination()
 

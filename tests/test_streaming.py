@@ -12,7 +12,7 @@ from sortfloor.plans.ingest_metrics import ingest_quality_metrics
 from sortfloor.sources import ingest
 from sortfloor.sources.expectations import FEED_RULES
 from sortfloor.sources.feeds import FEED_SCHEMAS, read_raw
-from sortfloor.streaming.dispositions_stream import LatestDispositionStream
+from sortfloor.streaming.dispositions_stream import LatestDispositionStream, latest_disposition_stream
 from sortfloor.streaming.incremental_kpis import IncrementalKpis
 
 
@@ -128,3 +128,24 @@ def test_dropped_rows_are_kept_whole(spark, sf001, scratch):
             both = rebuilt.unionByName(ingest.ingest(spark, landing, feed).drop(*ingest.LINEAGE))
             rows = lambda df: sorted(map(repr, df.collect()))
             assert rows(both) == rows(read_raw(spark, landing, feed))
+
+
+def test_feeds_that_are_folders_of_files(spark, sf0001, scratch):
+    """A feed that Spark wrote is a folder; batch jobs and streams read all its files."""
+    landing = os.path.join(scratch, "landing")
+    for feed in FEED_SCHEMAS:
+        read_raw(spark, sf0001, feed).repartition(3).write.parquet(os.path.join(landing, f"{feed}.parquet"))
+        assert read_raw(spark, landing, feed).count() == read_raw(spark, sf0001, feed).count() > 0
+    assert ingest.ingest_die_results(spark, landing).count() == clean.kept_rows(spark, sf0001, "die_results").count()
+    found = latest_disposition_stream(spark, landing).collect()
+    assert sorted(found) == sorted(dispositions.latest_disposition_per_wafer(spark, sf0001).collect()) != []
+
+
+def test_no_disposition_yet(spark, sf0001, scratch):
+    from sortfloor.plans.patterns import gold
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    job = LatestDispositionStream(spark, os.path.join(scratch, "state"), gold(spark, sf0001).patterns)
+    job.run(landing)
+    assert job.table().collect() == []
