@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sortfloor.plans import clean, dispositions, yields
 from sortfloor.plans.ingest_metrics import ingest_quality_metrics
+from sortfloor.plans.refresh import refresh_job
 from sortfloor.sources import ingest
 from sortfloor.sources.expectations import FEED_RULES
 from sortfloor.sources.feeds import FEED_SCHEMAS, read_raw
@@ -149,3 +150,12 @@ def test_no_disposition_yet(spark, sf0001, scratch):
     job = LatestDispositionStream(spark, os.path.join(scratch, "state"), gold(spark, sf0001).patterns)
     job.run(landing)
     assert job.table().collect() == []
+
+
+def test_refresh_before_any_file_has_landed(spark, scratch):
+    """Every table is written, empty, and counted."""
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    counts = [tuple(r) for r in refresh_job(spark, landing).collect()]
+    assert {f"bronze_{feed}" for feed in FEED_RULES} | set(FEED_SCHEMAS) <= {name for name, _ in counts}
+    assert all(count == 0 for name, count in counts if name.startswith(("bronze", "silver")) or name in FEED_SCHEMAS)
