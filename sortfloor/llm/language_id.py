@@ -31,6 +31,9 @@ HELD_OUT = "crc32(cast(cast(doc_id AS string) AS binary)) % 5 = 0"
 #: Tasks over which the training sample, which is bounded, is spread.
 PARTS = 8
 
+#: Rows whose texts a task holds as Python strings, and returns, at a time.
+SCORED = 1024
+
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -145,12 +148,14 @@ def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row of ``docs`` as ``row``, with ``lang_pred``, ``score``, and whether its text has ``letters``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    text_at = [c.lower() for c in docs.columns].index("text")
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in (whole.slice(at, SCORED) for whole in batches for at in range(0, len(whole), SCORED)):
             names = np.full(len(batch), UNKNOWN, dtype=object)
             scores = np.zeros(len(batch))
-            texts = batch.column(0).to_pylist()
+            texts = batch.column(0).field(text_at).to_pylist()
             letters = [has_letter(text) for text in texts]
             known = np.flatnonzero(letters).tolist() if model.languages else []
             for at in range(0, len(known), 64):
@@ -162,12 +167,12 @@ def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 best = values.argmax(axis=1)
                 names[rows] = np.array(model.languages, dtype=object)[best]
                 scores[rows] = np.clip((values[np.arange(len(rows)), best] + 1) / 2, 0, 1)
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(names, pa.string()), pa.array(scores), pa.array(letters, pa.bool_())],
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores), pa.array(letters, pa.bool_())],
                                              names=["row", "lang_pred", "score", "letters"])
 
-    packed = docs.select("text", F.struct("*").alias("row"))
-    schema = packed.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("letters")).schema
-    return packed.mapInArrow(each, schema)
+    rows = docs.select(F.struct("*").alias("row"))
+    schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("letters")).schema
+    return rows.mapInArrow(each, schema)
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,6 +1,7 @@
 """Language and toxicity models on held-out texts that the tests make up."""
 
 import random
+import re
 
 import corpus_pipeline
 from sortfloor.llm import language_id, toxicity
@@ -56,3 +57,9 @@ def test_toxicity(spark):
     right = [(found[i] >= 0.5) == bool(toxic) for i, toxic in labels if i >= 300]
     assert sum(right) >= 97
     assert toxicity.score(docs, toxicity.train(docs, known.where("false"))).where("score >= 0.5").count() == 0
+
+
+def test_each_text_is_sent_to_the_language_model_once(spark):
+    docs = spark.createDataFrame([(1, "kato", "xx")], "doc_id long, text string, lang string")
+    found = language_id.scored(docs, language_id.train(docs.where("false")))
+    assert re.search(r"each\(row#\d+\)", found._jdf.queryExecution().analyzed().toString())
