@@ -34,6 +34,9 @@ PARTS = 8
 #: Rows whose texts a task holds as Python strings, and returns, at a time.
 SCORED = 1024
 
+#: Texts whose n-gram bits a task unpacks at a time; each takes 256 KB.
+UNPACKED = 64
+
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -71,25 +74,32 @@ def unit(present: np.ndarray) -> np.ndarray:
     return present
 
 
-def ngram_bits(texts: DataFrame) -> DataFrame:
+def ngram_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``lang``, ``order`` and the packed n-gram bits of each text."""
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part, packed = batch.slice(at, 256), []
-                for text in part.column("text"):
-                    present = np.zeros(FEATURES, dtype=np.uint8)
-                    mark_ngrams(text.as_py(), present)
-                    packed.append(np.packbits(present).tobytes())
-                yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("order"), pa.array(packed, pa.binary())], names=["lang", "order", "bits"])
-
-    return texts.select("text", "lang", "order").mapInArrow(each, "lang string, order long, bits binary")
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            part, packed = batch.slice(at, 256), []
+            for text in part.column("text"):
+                present = np.zeros(FEATURES, dtype=np.uint8)
+                mark_ngrams(text.as_py(), present)
+                packed.append(np.packbits(present).tobytes())
+            yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("order"), pa.array(packed, pa.binary())], names=["lang", "order", "bits"])
 
 
 def rows_of(bits: list[bytes]) -> np.ndarray:
     return np.unpackbits(np.frombuffer(b"".join(bits), dtype=np.uint8).reshape(len(bits), -1), axis=1).astype(np.float32)
 
 
+def likeness(texts: list[bytes], others: list[bytes]) -> np.ndarray:
+    """Kernel values of texts (rows) and others (columns), both as packed n-gram bits; few are unpacked at a time."""
+    values = np.empty((len(texts), len(others)), dtype=np.float32)
+    for at in range(0, len(others), UNPACKED):
+        columns = unit(rows_of(others[at:at + UNPACKED])).T
+        for row in range(0, len(texts), UNPACKED):
+            values[row:row + UNPACKED, at:at + UNPACKED] = unit(rows_of(texts[row:row + UNPACKED])) @ columns
+    return values
+
+
 def train(docs: DataFrame, sample: int = 4000, landmarks: int = 256, ridge: float = 0.1) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of at most ``sample`` rows, the same number for each language if it has them.
 
@@ -111,7 +121,9 @@ def train(docs: DataFrame, sample: int = 4000, landmarks: int = 256, ridge: floa
     near = near.groupBy("order", "lang").agg(F.first("text").alias("text"))
     first = near.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("place") <= each)
     chosen = stored(first.repartition(PARTS), "language-sample")
-    marks = ngram_bits(chosen.where(F.col("place") <= max(1, landmarks // len(counts)))).orderBy("lang", "order").select("bits").toArrow()["bits"].to_pylist()
+    texts = ["text", "lang", "order"]
+    marked = chosen.where(F.col("place") <= max(1, landmarks // len(counts))).select(*texts).mapInArrow(ngram_bits, "lang string, order long, bits binary")
+    marks = marked.orderBy("lang", "order").select("bits").toArrow()["bits"].to_pylist()
     if not marks:
         return nothing
     languages = sorted(r["lang"] for r in chosen.select("lang").distinct().collect())
@@ -123,18 +135,18 @@ def train(docs: DataFrame, sample: int = 4000, landmarks: int = 256, ridge: floa
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, whiten, languages = shared.value
-        marks, total = unit(rows_of(marks)), 0.0
-        for batch in batches:
-            for at in range(0, len(batch), 64):
-                part = batch.slice(at, 64)
+        total = 0.0
+        for batch in ngram_bits(batches):
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
                 target = np.array(part.column("lang").to_pylist(), dtype=object)[:, None] == np.array(languages, dtype=object)[None, :]
-                seen = unit(rows_of(part.column("bits").to_pylist())) @ marks.T @ whiten
+                seen = likeness(part.column("bits").to_pylist(), marks) @ whiten
                 both = np.concatenate([seen, np.where(target, 1.0, -1.0), np.ones((len(part), 1))], axis=1)
                 total = total + both.T @ both
         if np.ndim(total):
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
 
-    sums = sum(np.frombuffer(r["sums"]) for r in ngram_bits(chosen).mapInArrow(products, "sums binary").collect())
+    sums = sum(np.frombuffer(r["sums"]) for r in chosen.select(*texts).mapInArrow(products, "sums binary").collect())
     size, count = whiten.shape[1], len(languages)
     sums = sums.reshape(size + count + 1, -1)
     n, centre, mean = sums[-1, -1], sums[-1, :size] / sums[-1, -1], sums[-1, size:-1] / sums[-1, -1]

@@ -11,6 +11,7 @@ again together.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -54,7 +55,8 @@ def sturdy_tokenizer(vocabulary: str):
 @lru_cache(maxsize=2)
 def special_token(vocabulary: str) -> re.Pattern:
     """Matches the texts that have an id of their own, such as an end-of-text mark."""
-    found = [re.escape(token.content) for token in sturdy_tokenizer(vocabulary).get_added_tokens_decoder().values()]
+    with open(f"{vocabulary}.json", encoding="utf-8") as file:  # the tokenizer itself would stay in memory, and few texts need it
+        found = [re.escape(token["content"]) for token in json.load(file)["added_tokens"]]
     return re.compile("|".join(found) or "(?!)")
 
 

@@ -2,6 +2,9 @@
 
 import random
 import re
+import tracemalloc
+
+import numpy as np
 
 import corpus_pipeline
 from sortfloor.llm import language_id, toxicity
@@ -63,3 +66,15 @@ def test_each_text_is_sent_to_the_language_model_once(spark):
     docs = spark.createDataFrame([(1, "kato", "xx")], "doc_id long, text string, lang string")
     found = language_id.scored(docs, language_id.train(docs.where("false")))
     assert re.search(r"each\(row#\d+\)", found._jdf.queryExecution().analyzed().toString())
+
+
+def test_likeness_unpacks_few_texts_at_a_time():
+    """All 300 texts unpacked would take 79 MB."""
+    marked = (np.random.default_rng(3).random((300, language_id.FEATURES)) < 0.01).astype(np.uint8)
+    bits = [np.packbits(row).tobytes() for row in marked]
+    tracemalloc.start()
+    found = language_id.likeness(bits[:100], bits)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    whole = language_id.unit(marked.astype(np.float32))
+    assert np.allclose(found, whole[:100] @ whole.T, atol=1e-5) and most < 60e6

@@ -52,3 +52,10 @@ def test_few_sequences_from_many_tasks(spark):
 def test_special_token_has_its_own_id():
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     assert 50256 in packing.token_ids(vocabulary, "one <|endoftext|> two") and 50256 not in packing.token_ids(vocabulary, "one <|endoftex|> two")
+
+
+def test_plain_texts_do_not_load_the_slow_tokenizer():
+    for kept in (packing.sturdy_tokenizer, packing.special_token):
+        kept.cache_clear()
+    packing.token_ids(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"), "one two")
+    assert packing.sturdy_tokenizer.cache_info().currsize == 0
