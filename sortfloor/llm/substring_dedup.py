@@ -113,23 +113,34 @@ def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
     Returns, for every suffix in sorted order, the letter before it (0 at
     the start of a string, else byte + 1), the row of the suffix that begins
-    with that letter, and the suffix's position.
+    with that letter, and the suffix's position.  Suffixes are sorted by
+    their first eight letters, then those still equal by twice as many.
     """
-    text = np.frombuffer(b"\0".join(strings) + b"\0", dtype=np.uint8).astype(np.int64) + 1
-    ends = np.cumsum([len(s) + 1 for s in strings]) - 1
-    text[ends] = 0
-    rank = text + len(ends) - 1
-    rank[ends] = np.arange(len(ends))
-    length = 1
+    text = np.frombuffer(b"\0".join(strings) + b"\0", dtype=np.uint8) + np.uint8(1)
+    text[np.cumsum([len(s) + 1 for s in strings]) - 1] = 0
+    codes, ended, length = text.astype(np.uint64), text == 0, 1
+    while length < 8:
+        after = np.where(ended[:-length], 0, codes[length:])  # nothing counts after an end
+        codes <<= np.uint64(8 * length)
+        codes[:-length] |= after
+        ended[:-length] |= ended[length:]
+        ended[-length:] = True
+        length *= 2
+    order = np.argsort(codes, kind="stable")  # ends are in the order of their strings
+    new = np.append(True, (codes[order[1:]] != codes[order[:-1]]) | ended[order[1:]])
+    rank, equal = np.empty(len(text), dtype=np.int64), np.arange(len(text))
+    at = order
     while True:
-        after = np.zeros_like(rank)
-        after[:-length] = rank[length:]
-        keys = (rank << 32) | after
-        order = np.argsort(keys)
-        changed = np.diff(keys[order]) != 0
-        rank[order] = np.append(0, np.cumsum(changed))
-        if changed.all():
-            return text[order - 1].astype(np.uint8), rank[order - 1], order
+        rank[at] = equal[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
+        equal = equal[~(new & np.append(new[1:], True))]
+        if not len(equal):
+            return text[order - 1], rank[order - 1], order
+        at = order[equal]
+        keys = (rank[at] << 32) | rank[at + length]
+        sorting = np.argsort(keys)
+        at, keys = at[sorting], keys[sorting]
+        order[equal] = at
+        new = np.append(True, keys[1:] != keys[:-1])
         length *= 2
 
 
@@ -137,22 +148,30 @@ def merged_blocks(letters: np.ndarray, steps: np.ndarray, depth: int) -> tuple[n
     """Merge transforms that lie one after the other: rows whose suffixes begin like another one's, and their blocks.
 
     Suffixes are in one block if their first ``depth`` letters are equal.
-    Each round puts the letter before a suffix in front of it and sorts by it
-    alone, since the suffixes are already in order.  A suffix that is alone
-    in its block leaves; all that it would lead to are alone as well.
+    Each round puts the letters before a suffix in front of it, eight at once
+    if the depth allows, and sorts by them alone, since the suffixes are
+    already in order.  A suffix that is alone in its block leaves; all that
+    it would lead to are alone as well.
     """
+    codes, ended = letters.astype(np.uint64), letters == 0
+    moves = [(codes, ended, steps)]
+    for bits in (8, 16, 32):
+        codes, ended, steps = codes[steps] << np.uint64(bits) | codes, ended | ended[steps], steps[steps]
+        moves.append((codes, ended, steps))
+    moves[3] = np.unique(codes, return_inverse=True)[1].astype(np.uint64), ended, steps  # leaves room for the place
     rows = np.arange(len(letters), dtype=np.int32)
     block = np.zeros(len(letters), dtype=np.int32)
-    for round_ in range(1, depth + 1):
-        before = letters[rows]
-        order = np.argsort(before, kind="stable")[np.count_nonzero(before == 0):]  # an end is like no other
-        rows, before, block = steps[rows[order]], before[order], block[order]
+    for move in [3] * (depth // 8) + [2] * (depth // 4 % 2) + [1] * (depth // 2 % 2) + [0] * (depth % 2):
+        codes, ended, steps = moves[move]
+        going = ~ended[rows]  # an end is like no other
+        rows, block = rows[going], block[going]
+        keys = np.sort(codes[rows] << np.uint64(32) | np.arange(len(rows), dtype=np.uint64))
+        order, before = keys.astype(np.uint32), keys >> np.uint64(32)
+        rows, block = steps[rows[order]], block[order]
         starts = np.ones(len(rows) + 1, dtype=bool)
         starts[1:-1] = (before[1:] != before[:-1]) | (block[1:] != block[:-1])
-        block = np.cumsum(starts[:-1], dtype=np.int32)
-        if round_ % 8 == 0 or round_ == depth:
-            among = ~(starts[:-1] & starts[1:])
-            rows, block = rows[among], block[among]
+        among = ~(starts[:-1] & starts[1:])
+        rows, block = rows[among], np.cumsum(starts[:-1], dtype=np.int32)[among]
     return rows, block
 
 

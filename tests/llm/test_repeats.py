@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
+
 from sortfloor.llm import fingerprints, fuzzy_passages, substring_dedup
 from sortfloor.llm.fingerprints import Fingerprint
 
@@ -53,6 +55,16 @@ def test_repeated_strings_equal_brute_force(spark):
     assert substring_dedup.drop_repeats(docs.where("false")).count() == 0
 
 
+def test_repeated_windows_of_any_length():
+    """Made up: short strings of few letters, so that most windows repeat, within a string and at its end."""
+    for window in range(1, 21):
+        for _ in range(20):
+            strings = ["".join(PICK.choices("abé"[:PICK.randrange(1, 4)], k=PICK.randrange(40))).encode() for _ in range(PICK.randrange(1, 9))]
+            count = Counter(s[i:i + window] for s in strings for i in range(len(s) - window + 1))
+            found = substring_dedup.repeated_windows(strings, np.ones(len(strings), int), window)
+            assert [f.tolist() for f in found] == [[count[s[i:i + window]] > 1 for i in range(len(s) - window + 1)] for s in strings]
+
+
 def test_shared_passages(spark):
     """Made up: a passage of 70 words, once with a changed word, and 30 words of it, which are too few."""
     passage = words(70)
